@@ -52,10 +52,10 @@ def cidr_prefix_length(cidr: Column | str) -> Column:
 
 def network_prefix(address: Column | str, plen: Column | str) -> Column:
     """The first ``plen`` bits of a 32-bit address, as a number."""
-    return F.shiftright(_col(address), F.lit(32) - _col(plen))
+    return F.call_function("shiftright", _col(address), F.lit(32) - _col(plen))
 
 
 def host_bits_set(address: Column | str, plen: Column | str) -> Column:
     """True when bits after the first ``plen`` are not all zero."""
     a, n = _col(address), _col(plen)
-    return F.shiftleft(network_prefix(a, n), F.lit(32) - n) != a
+    return F.call_function("shiftleft", network_prefix(a, n), F.lit(32) - n) != a

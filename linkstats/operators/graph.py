@@ -27,13 +27,19 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 1000,
-    check_every: int = 10,
 ) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
     ``edges`` has source and target; self loops are dropped and repeated
     edges count once. Iterates until no rank changes by more than ``tol``
     relative, or ``max_iter`` iterations. Returns host, rank.
+
+    Each iteration joins the out-edges with the current ranks and sums the
+    contributions per target (one shuffle on target). The ranks are
+    checkpointed every iteration, so the plan stays one iteration deep and
+    a lost executor costs at most one iteration. The dangling mass and the
+    largest relative change come back to the driver as one two-number
+    aggregate per iteration.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -43,38 +49,45 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "host string, rank double")
     outdeg = e.groupBy("source").agg(F.count(F.lit(1)).alias("outdeg"))
-    links = e.join(outdeg, "source").checkpoint(eager=True)
-    is_dangling = nodes.join(outdeg.withColumnRenamed("source", "node"), "node", "left").select(
-        "node", F.col("outdeg").isNull().alias("dangling")
+    links = (
+        e.join(outdeg, "source")
+        .select("source", "target", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+        .checkpoint(eager=True)
+    )
+    ranks = (
+        nodes.join(outdeg.withColumnRenamed("source", "node"), "node", "left")
+        .select(
+            "node",
+            F.col("outdeg").isNull().alias("dangling"),
+            F.lit(1.0 / n).alias("rank"),
+            F.lit(None).cast("double").alias("prev"),
+        )
+        .checkpoint(eager=True)
     )
-    ranks = is_dangling.select("node", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
-    ranks = ranks.checkpoint(eager=True)
     base = (1.0 - damping) / n
-    it = 0
-    while it < max_iter:
-        for _ in range(check_every):
-            dmass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dm"))
-            contrib = (
-                links.join(ranks.select(F.col("node").alias("source"), "rank"), "source")
-                .groupBy("target")
-                .agg(F.sum(F.col("rank") / F.col("outdeg")).alias("_in"))
-            )
-            nxt = (
-                ranks.join(contrib.withColumnRenamed("target", "node"), "node", "left")
-                .withColumn("_k", F.lit(0))
-                .join(F.broadcast(dmass.withColumn("_k", F.lit(0))), "_k")
-            )
-            ranks = nxt.select(
+    for _ in range(max_iter):
+        stats = ranks.agg(
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
+            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
+        ).first()
+        if stats["delta"] is not None and stats["delta"] <= tol:
+            break
+        spread = base + damping * stats["dm"] / n
+        contrib = (
+            links.join(ranks.select(F.col("node").alias("source"), "rank"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"))
+        )
+        ranks = (
+            ranks.join(contrib, "node", "left")
+            .select(
                 "node",
                 "dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / F.lit(n))).alias("rank"),
+                (F.lit(spread) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("prev"),
             )
-            it += 1
-        ranks = ranks.checkpoint(eager=True)
-        worst = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("d")).first()["d"]
-        if worst is not None and worst <= tol:
-            break
+            .checkpoint(eager=True)
+        )
     return ranks.select(F.col("node").alias("host"), "rank")
 
 
