@@ -52,3 +52,27 @@ def website_parquet_sink(spark: SparkSession, data_dir: str, path: str | None =
     target = out_folder(spark, path, "website-report")
     report = W.website_ranking(website_link_counts(spark, data_dir)).select("website", "n_links")
     return _sink(report, target, fmt)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views, used
+# by the tests to check the queries above.
+
+LINK_WEBSITE_SQL = """
+SELECT link, regexp_extract(link, 'https?://([^/]+)', 1) AS website
+FROM external_links
+"""
+
+WEBSITE_LINK_COUNTS_SQL = """
+SELECT regexp_extract(link, 'https?://([^/]+)', 1) AS website, count(link) AS n_links
+FROM external_links
+GROUP BY 1
+"""
+
+WEBSITE_RANKING_SQL = """
+SELECT row_number() OVER (ORDER BY n_links DESC, website) AS rank, website, n_links
+FROM (""" + WEBSITE_LINK_COUNTS_SQL + """) c
+"""
+
+TOP_WEBSITES_SQL = """
+SELECT * FROM (""" + WEBSITE_RANKING_SQL + """) r WHERE rank <= 100
+"""
