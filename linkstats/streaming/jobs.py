@@ -125,6 +125,16 @@ def crawl_day_stream(index: DataFrame, catalog: DataFrame, out: str) -> None:
     run_available(index.writeStream.foreachBatch(commit), f"{out}/checkpoint")
 
 
+QUARANTINE_SCHEMA = "crawl_id string, seq bigint, line string, reason string"
+LATE_SCHEMA = "crawl_id string, seq bigint, url string, capture_time timestamp, started timestamp"
+
+
+def committed_side_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The committed rows of side table ``name`` ('late', 'quarantine')."""
+    schema = {"late": LATE_SCHEMA, "quarantine": QUARANTINE_SCHEMA}[name]
+    return read_committed(spark, f"{out}/{name}", schema).drop("batch_id")
+
+
 def crawl_day_counts(spark: SparkSession, out: str) -> DataFrame:
     """Totals of the committed partial counts: crawl_id, day, n_captures."""
     partials = read_committed(spark, f"{out}/partials", "crawl_id string, day date, n_captures bigint")

@@ -62,9 +62,10 @@ def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batches of a folder written by ``commit_batch``; no
     rows (with ``schema`` plus batch_id) when nothing was committed yet."""
+    full = f"{schema}, batch_id bigint"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def run_available(writer, checkpoint: str) -> None:
