@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstats.functions import ipv4, urls
@@ -240,3 +240,94 @@ def latest_capture_per_url(index_rows: DataFrame, crawls: DataFrame) -> DataFram
         F.min_by(F.struct("crawl_id", "seq", "filename", "offset", "length", "capture_time"), order).alias("m")
     )
     return g.select("url", *[F.col(f"m.{c}").alias(c) for c in ("crawl_id", "seq", "filename", "offset", "length", "capture_time")])
+
+
+# Rows per block when finding each shingle's previous occurrence: the
+# occurrences of one shingle are ordered within blocks of this many rows of a
+# file, and only one row per shingle and block goes into the ordering across
+# blocks, so a shingle that repeats on a large share of all rows is split
+# over many tasks.
+RUN_BLOCK_ROWS = 1 << 20
+
+
+def _previous_occurrence(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Rows (file, row, h) that repeat an earlier row's shingle ``h``, with
+    that last earlier occurrence: prev_file, prev_row."""
+    rows = rows.withColumn("_blk", F.floor(F.col("row") / F.lit(block_rows)))
+    in_block = Window.partitionBy("h", "file", "_blk").orderBy("row")
+    with_prev = rows.withColumn("_prev", F.lag("row").over(in_block))
+    inside = with_prev.where(F.col("_prev").isNotNull()).select(
+        "file", "row", "h", F.col("file").alias("prev_file"), F.col("_prev").alias("prev_row")
+    )
+    blocks = rows.groupBy("h", "file", "_blk").agg(F.min("row").alias("_first"), F.max("row").alias("_last"))
+    across = Window.partitionBy("h").orderBy("file", "_blk")
+    first_rows = blocks.select(
+        "h", "file", F.col("_first").alias("row"), F.lag(F.struct("file", "_last")).over(across).alias("_p")
+    ).where(F.col("_p").isNotNull())
+    crossing = first_rows.select(
+        "file", "row", "h", F.col("_p.file").alias("prev_file"), F.col("_p._last").alias("prev_row")
+    )
+    return inside.unionByName(crossing)
+
+
+def repeated_link_runs(positioned: DataFrame, width: int = 8, block_rows: int = RUN_BLOCK_ROWS) -> DataFrame:
+    """Runs of link rows that repeat an earlier run of the table, row for
+    row and in order, as a retried append leaves them.
+
+    ``positioned`` holds ``link``, ``file`` and ``row`` (the row's position
+    in its file); files order by name, rows by position. Every row with at
+    least ``width - 1`` rows after it in its file starts a shingle of the
+    ``width`` rows from it on, and a row whose shingle was
+    seen before points to the shingle's last earlier occurrence.
+    Consecutive rows pointing at the same file and the same distance back
+    form a run. Runs that overlap their own source (a link repeated on
+    consecutive rows) are not copies and are left out.
+
+    Columns: file, start_row, n_rows, source_file, source_start_row,
+    adjacent (the copy starts right after its source ends).
+    """
+    if width < 1:
+        raise ValueError("width must be >= 1")
+    in_file = Window.partitionBy("file").orderBy("row")
+    full = F.lead(F.lit(1), width - 1).over(in_file).isNotNull()
+    shingle = F.when(full, F.xxhash64(F.array(*[F.lead("link", i).over(in_file) for i in range(width)])))
+    rows = positioned.select("file", "row", shingle.alias("h")).where(F.col("h").isNotNull())
+    later = _previous_occurrence(rows, block_rows).select(
+        "file", "row", F.col("prev_file").alias("source_file"), (F.col("row") - F.col("prev_row")).alias("back")
+    )
+    prev_row, prev_src, prev_back = (F.lag(c).over(in_file) for c in ("row", "source_file", "back"))
+    starts = F.when(
+        (prev_row == F.col("row") - 1) & (prev_src == F.col("source_file")) & (prev_back == F.col("back")), 0
+    ).otherwise(1)
+    runs = later.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(in_file))
+    segs = runs.groupBy("file", "_run", "source_file", "back").agg(
+        F.min("row").alias("start_row"), F.count(F.lit(1)).alias("_n")
+    )
+    n_rows = F.col("_n") + F.lit(width - 1)
+    out = segs.select(
+        "file",
+        "start_row",
+        n_rows.cast("bigint").alias("n_rows"),
+        "source_file",
+        (F.col("start_row") - F.col("back")).alias("source_start_row"),
+        ((F.col("file") == F.col("source_file")) & (F.col("back") == n_rows)).alias("adjacent"),
+    )
+    overlapping = (F.col("file") == F.col("source_file")) & (F.col("n_rows") > F.col("start_row") - F.col("source_start_row"))
+    return out.where(~overlapping).orderBy("file", "start_row")
+
+
+def batch_fingerprints(table: DataFrame) -> DataFrame:
+    """Batches of a batch-partitioned link table with equal contents: per
+    batch the row count and an order-free sum of row hashes; batches sharing
+    both are listed with the group's batch ids.
+
+    Columns: n_rows, batches (array, sorted), n_batches.
+    """
+    fp = table.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.xxhash64("link").cast("decimal(38,0)")).alias("_h"),
+    )
+    groups = fp.groupBy("n_rows", "_h").agg(F.sort_array(F.collect_list("batch")).alias("batches"))
+    return groups.where(F.size("batches") > 1).select(
+        "n_rows", "batches", F.size("batches").alias("n_batches")
+    )

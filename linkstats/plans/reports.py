@@ -19,6 +19,8 @@ from linkstats.plans.selection import capture_locators, typed_index
 from linkstats.operators.captures import index_rows
 from linkstats.sources import archives as A
 from linkstats.sources.catalog import capture_index_scan, recent_crawls
+from linkstats.sources.link_table import positioned_links
+from linkstats.sources.tables import table_path
 
 
 # --- report roll-ups -------------------------------------------------------
@@ -150,6 +152,14 @@ def long_links(spark: SparkSession, data_dir: str, min_chars: int = 2048) -> Dat
     return Q.long_links(link_table_scan(spark, data_dir), min_chars)
 
 
+def duplicate_link_batches(spark: SparkSession, data_dir: str, width: int = 8) -> DataFrame:
+    """Runs of stored link rows that repeat an earlier run row for row, as
+    a retried append writes them; ``adjacent`` marks copies written right
+    after their source."""
+    path = table_path(data_dir, "external_links")
+    return Q.repeated_link_runs(positioned_links(spark, path), width)
+
+
 def link_form_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.link_form_profile(link_table_scan(spark, data_dir))
 

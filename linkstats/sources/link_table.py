@@ -147,3 +147,14 @@ def jdbc_link_table_append(
     if column_type:
         writer = writer.option("createTableColumnTypes", f"link {column_type}")
     writer.jdbc(url, table, properties=properties or {})
+
+
+def positioned_links(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a Parquet link table with where each is stored: ``file``
+    (the data file's path) and ``row`` (its position in that file)."""
+    df = spark.read.schema(LINK_SCHEMA).parquet(path)
+    return df.select(
+        "link",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
