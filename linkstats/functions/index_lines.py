@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading and trailing Unicode white space (space, tab, CR, LF, VT, FF,
-# no-break and other spaces).
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# The Unicode White_Space characters: U+0009 to U+000D, U+0020, U+0085,
+# U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _DECIMAL_INT = r"^-?[0-9]+$"
 
 
 def trim_white_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner space stays."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -40,8 +44,29 @@ def _integer_field(v: Column, name: str) -> Column:
     return F.when(text.rlike(_DECIMAL_INT), text.try_cast("bigint"))
 
 
+def with_parsed_line(df: DataFrame, line_col: str = "line", out: str = "_p") -> DataFrame:
+    """Add ``out``, the struct of ``parsed_fields`` of each row's line.
+
+    The JSON text is parsed once per row. The parsed value comes out of a
+    one-row generator, so the optimizer cannot copy the parse into each
+    field or into a filter pushed down past the fields, which would parse
+    the same line once per use.
+    """
+    one = F.array(F.struct(F.try_parse_json(F.col(line_col)).alias("_v")))
+    parsed = df.select("*", F.inline(one))
+    return parsed.withColumn(out, parsed_fields(F.col("_v"))).drop("_v")
+
+
 def parsed_line(line: Column | str) -> Column:
-    """Struct of the locator fields of one trimmed index line.
+    """``parsed_fields`` of a line as one expression (for small inputs;
+    ``with_parsed_line`` parses each line only once)."""
+    text = F.col(line) if isinstance(line, str) else line
+    return parsed_fields(F.try_parse_json(text))
+
+
+def parsed_fields(v: Column) -> Column:
+    """Struct of the locator fields of one trimmed index line, given its
+    parsed JSON value (NULL when the line is not JSON).
 
     Fields: url, filename, offset, length, range_start, range_end, ok,
     error, timestamp, status, mime, languages. ``ok`` holds when the line is
@@ -49,8 +74,6 @@ def parsed_line(line: Column | str) -> Column:
     >= 0 and a decimal-integer length >= 1. Fields that did not parse are
     NULL; ``error`` names the first problem and is NULL exactly when ok.
     """
-    text = F.col(line) if isinstance(line, str) else line
-    v = F.try_parse_json(text)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     obj = F.when(is_object, v)
     filename = _string_field(obj, "filename")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkstats.functions import urls
 from linkstats.functions.dates import utc_timestamp_14
-from linkstats.functions.index_lines import parsed_line
+from linkstats.functions.index_lines import with_parsed_line
 from linkstats.sources.catalog import capture_index_scan, recent_crawls
 
 LOCATOR_COLUMNS = ["crawl_id", "seq", "url", "filename", "offset", "length"]
@@ -20,8 +20,7 @@ def capture_locators(scanned: DataFrame) -> DataFrame:
     range_end (inclusive), ok, error. Offsets are BIGINT throughout, so
     values above 2^31 survive exactly.
     """
-    p = parsed_line(F.col("line"))
-    return scanned.select("crawl_id", "seq", p.alias("_p")).select(
+    return with_parsed_line(scanned.select("crawl_id", "seq", "line")).select(
         "crawl_id",
         "seq",
         *[F.col(f"_p.{c}").alias(c) for c in ("url", "filename", "offset", "length", "range_start", "range_end", "ok", "error")],
@@ -32,8 +31,7 @@ def index_rows(scanned: DataFrame) -> DataFrame:
     """Parsed index lines with every field jobs use: locator columns, ok,
     error, the raw line, capture_time (UTC), status, mime and the first
     detected language."""
-    p = parsed_line(F.col("line"))
-    parsed = scanned.select("crawl_id", "seq", "line", p.alias("_p"))
+    parsed = with_parsed_line(scanned.select("crawl_id", "seq", "line"))
     lang = F.trim(F.split(F.col("_p.languages"), ",", 2).getItem(0))
     return parsed.select(
         "crawl_id",
@@ -90,8 +88,7 @@ def select_captures(
     lines (crawl_id, seq, line, reason)."""
     crawls = recent_crawls(catalog, n_crawls)
     scanned = crawl_union(capture_index_scan(index), crawls)
-    p = parsed_line(F.col("line"))
-    parsed = scanned.select("crawl_id", "seq", "line", p.alias("_p"))
+    parsed = with_parsed_line(scanned.select("crawl_id", "seq", "line"))
     bad = parsed.where(~F.col("_p.ok")).select("crawl_id", "seq", "line", F.col("_p.error").alias("reason"))
     locators = parsed.select(
         "crawl_id",
