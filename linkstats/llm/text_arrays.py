@@ -17,6 +17,9 @@ SLICE_ROWS = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Gaps between words of letters alone: every ASCII character but a-z and A-Z.
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -57,10 +60,12 @@ def lower(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the index of each row's first word (with a closing entry)."""
     word = np.zeros(len(data) + 1, bool)
-    word[:-1] = ~_SPACE[data]
+    word[:-1] = ~gaps[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.zeros_like(word)
