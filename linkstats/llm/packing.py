@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 
 from linkstats.llm.text_arrays import text_slices, word_hashes, word_spans
 
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 16 << 20
 MEMO_WORDS = 2_000_000
 
 
@@ -107,22 +108,24 @@ def first_fit_decreasing(sizes: np.ndarray, room: int) -> np.ndarray:
     return bins
 
 
-_encoders: dict[tuple[int, int], WordEncoder] = {}
+@lru_cache(1)
+def word_encoder(definition: str, end_id: int) -> WordEncoder:
+    """The encoder that all tasks of a worker process share, with the words it knows."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    return WordEncoder(definition, end_id)
 
 
 def _packer(definition: str, end_id: int, length: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (hash(definition), end_id)
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(definition, end_id)
-        rows, found = [], []
+        encoder, rows, found = word_encoder(definition, end_id), [], []
         for batch in batches:
             rows.append(batch.select(["id", "rank"]))
-            found.append(_encoders[key].encode(batch["text"]))
+            found.append(encoder.encode(batch["text"]))
         if not rows:
             return
         table = pa.Table.from_batches(rows).combine_chunks()
-        ids, tokens = np.concatenate([i for i, _ in found]), np.concatenate([n for _, n in found])
+        raw, tokens = np.concatenate([i for i, _ in found]).astype("<u4", copy=False).view(np.uint8), np.concatenate([n for _, n in found])
+        found.clear()
         pieces = -(-tokens // length)
         doc = np.repeat(np.arange(len(tokens)), pieces)
         number = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -137,9 +140,9 @@ def _packer(definition: str, end_id: int, length: int) -> Callable:
         offset[order[by_bin]] = before - np.repeat(before[opened], np.diff(opened, append=len(doc)))
         sequence = np.empty(len(doc), np.int64)
         sequence[order] = (TaskContext.get().partitionId() << 32) + bins
-        ends, raw = 4 * np.cumsum(size), ids.astype("<u4").tobytes()
-        for at in range(0, len(doc), 2000):
-            part = slice(at, at + 2000)
+        ends = 4 * np.cumsum(size)
+        for at in range(0, len(doc), 500):
+            part = slice(at, at + 500)
             first = ends[at] - 4 * size[at]
             cuts = np.concatenate([[0], ends[part] - first]).astype(np.int32)
             packed = pa.py_buffer(raw[first : first + int(cuts[-1])])
@@ -167,7 +170,7 @@ def pack_documents(
 
     Null texts are empty: a piece of the end id alone. Repeated rows are
     packed once each; ids may be null; other columns are ignored. A group
-    holds about 24 MB of text, so its memory does not grow with the table.
+    holds about 16 MB of text, so its memory does not grow with the table.
     """
     definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
     groups = int((docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // GROUP_BYTES) + 1
