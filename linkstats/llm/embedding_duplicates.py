@@ -118,7 +118,7 @@ def embedding_links(rows: DataFrame, threshold: float = THRESHOLD, id_col: str =
     vectors = usable_vectors(rows, id_col, vector_col).checkpoint()
     n = vectors.count()
     ids = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct()
-    sample = sample_matrix(vectors, n, SAMPLE_VECTORS)
+    _, sample = sample_matrix(vectors, n, SAMPLE_VECTORS)
     if not len(sample):
         return ids.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     sample /= np.sqrt((sample**2).sum(1, keepdims=True))

@@ -31,6 +31,8 @@ COPIES = 4
 COPY_RATIO = 1.08
 GRAPH_LINKS = 16
 RECALL = 0.985
+#: Of the sample, tasks get as many vectors as fit into this many numbers.
+SHARED_NUMBERS = 1_500_000
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -139,14 +141,44 @@ def _filer(index: Index) -> Callable:
     return file
 
 
+def _best(q: np.ndarray, asked: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int, floor: np.ndarray | None = None) -> Iterator[tuple]:
+    """For each query, the places in ``x`` (in order of ``ids``) of the ``k`` best scores not below its floor, and the scores."""
+    for at in range(0, len(q), 256):
+        rough = q[at : at + 256] @ x.T
+        rough[asked[at : at + 256, None] == ids[None, :]] = -np.inf
+        for i, row in enumerate(rough, at):
+            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+            least = least if floor is None else max(least, floor[i])
+            near = np.flatnonzero(np.isfinite(row) & (row >= least - (1e-9 * (1 + abs(least)) if np.isfinite(least) else 0)))
+            score = (x[near] * q[i]).sum(1)  # the same for equal vectors, unlike the matrix product
+            order = np.argsort(-score, kind="stable")[:k]
+            yield near[order], score[order]
+
+
+def _from_sample(ids: np.ndarray, sample: np.ndarray, k: int) -> Callable:
+    """The best of the sample for each query. They are results, and no list needs to return a lower score."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = np.asarray(batch["id"])
+            if not len(asked):
+                continue
+            found = list(_best(matrix(batch["vector"]), asked, sample, ids, k))
+            ends = pa.array(np.cumsum([0, *(len(at) for at, _ in found)]).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in ([ids[at] for at, _ in found], [score for _, score in found])]
+            floor = np.array([score[-1] if len(score) == k else -np.inf for _, score in found])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], pa.array(floor), *lists], ["id", "vector", "least", "near", "scores"])
+    return read
+
+
 def _asker(index: Index, sizes: np.ndarray, k: int) -> Callable:
     """For each query, the parts of lists to read: within the ratio, and on until enough vectors are sure to be found."""
     parts = np.maximum(-(-sizes // PART_VECTORS), 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
                 x = index.place(matrix(part["vector"]), query=True)
                 near, distance = index.search(x, index.width)
                 before = np.cumsum(sizes[near], 1) - sizes[near]
@@ -158,8 +190,8 @@ def _asker(index: Index, sizes: np.ndarray, k: int) -> Callable:
                 row, chosen, n = np.repeat(row, parts[chosen]), np.repeat(chosen, parts[chosen]), parts[chosen]
                 number = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(chosen.astype(np.int32)), pa.array(number.astype(np.int32)), part["id"].take(pa.array(row)), part["vector"].take(pa.array(row))],
-                    ["list", "part", "id", "vector"],
+                    [pa.array(chosen.astype(np.int32)), pa.array(number.astype(np.int32)), part["id"].take(pa.array(row)), part["vector"].take(pa.array(row)), part["least"].take(pa.array(row))],
+                    ["list", "part", "id", "vector", "least"],
                 )
     return ask
 
@@ -169,18 +201,10 @@ def _reader(k: int) -> Callable:
         asked, ids = np.asarray(queries["id"]), np.asarray(stored["id"])
         found = []
         if len(asked) and len(ids):
-            q, x = matrix(queries["vector"]), matrix(stored["vector"])
             order = np.argsort(ids)
-            ids, x = ids[order], x[order]
-            for at in range(0, len(asked), 256):
-                rough = q[at : at + 256] @ x.T
-                rough[asked[at : at + 256, None] == ids[None, :]] = -np.inf
-                for i, row in enumerate(rough):
-                    least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                    near = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least))) & np.isfinite(row)) if np.isfinite(least) else np.flatnonzero(np.isfinite(row))
-                    score = (x[near] * q[at + i]).sum(1)
-                    best = np.argsort(-score, kind="stable")[:k]
-                    found.append((np.full(len(best), asked[at + i]), ids[near[best]], score[best]))
+            ids, x = ids[order], matrix(stored["vector"])[order]
+            best = _best(matrix(queries["vector"]), asked, x, ids, k, np.asarray(queries["least"]))
+            found = [(np.full(len(at), asked[i]), ids[at], score) for i, (at, score) in enumerate(best)]
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table({"query_id": columns[0], "id": columns[1], "score": columns[2]})
     return read
@@ -205,11 +229,9 @@ def nearest_vectors(rows: DataFrame, queries: str, k: int = 20, id_col: str = "v
     vectors = usable_vectors(rows, id_col, vector_col).checkpoint()
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     n, longest = vectors.agg(F.count("*"), F.sqrt(F.max(squares))).first()
-    sample = sample_matrix(vectors, n, SAMPLE_VECTORS) if n else np.zeros((0, 0))
-    if not len(sample):
-        sample = matrix(vectors.limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"])
-    if not len(sample):
+    if not n:
         return rows.sparkSession.createDataFrame([], result)
+    ids, sample = sample_matrix(vectors, n, SAMPLE_VECTORS)
     index = fit_index(sample, n, longest, k)
     vector_type = vectors.schema["vector"].dataType.simpleString()
     filed = vectors.mapInArrow(_filer(index), f"list int, id bigint, vector {vector_type}").checkpoint()
@@ -219,8 +241,16 @@ def nearest_vectors(rows: DataFrame, queries: str, k: int = 20, id_col: str = "v
     counts = F.array(*[F.lit(int(c)) for c in np.maximum(-(-sizes // PART_VECTORS), 1)])
     filed = filed.withColumn("part", F.pmod(F.xxhash64("id"), F.element_at(counts, F.col("list") + 1)).cast("int"))
     asked = vectors.withColumnRenamed("id", id_col).where(queries).withColumnRenamed(id_col, "id")
-    asked = asked.mapInArrow(_asker(index, sizes, k), f"list int, part int, id bigint, vector {vector_type}")
-    found = asked.groupBy("list", "part").cogroup(filed.groupBy("list", "part")).applyInArrow(_reader(k), "query_id bigint, id bigint, score double")
+    shared = slice(0, max(1, SHARED_NUMBERS // sample.shape[1]))
+    asked = asked.mapInArrow(
+        _from_sample(ids[shared], sample[shared], k), f"id bigint, vector {vector_type}, least double, near array<bigint>, scores array<double>"
+    ).checkpoint()
+    in_sample = asked.select(F.col("id").alias("query_id"), F.inline(F.arrays_zip(F.col("near").alias("id"), F.col("scores").alias("score"))))
+    reads = asked.select("id", "vector", "least").mapInArrow(_asker(index, sizes, k), f"list int, part int, id bigint, vector {vector_type}, least double")
+    found = (
+        reads.groupBy("list", "part").cogroup(filed.groupBy("list", "part"))
+        .applyInArrow(_reader(k), "query_id bigint, id bigint, score double").union(in_sample)
+    )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         found.groupBy("query_id", "id").agg(F.max("score").alias("score"))

@@ -30,9 +30,11 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def sample_matrix(vectors: DataFrame, n: int, most: int) -> np.ndarray:
-    """About ``most`` of the ``n`` vectors, chosen by a hash of their ids."""
+def sample_matrix(vectors: DataFrame, n: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of about ``most`` of the ``n`` vectors, chosen by a hash of their ids."""
     share = int(1e6 * min(1.0, most / max(n, 1)))
     rows = vectors.where(F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(1_000_000)) < share).select("id", "vector")
     table = rows.limit(2 * most).toArrow()
-    return matrix(table["vector"])[np.argsort(np.asarray(table["id"]), kind="stable")]
+    ids = np.asarray(table["id"])
+    order = np.argsort(ids, kind="stable")
+    return ids[order], matrix(table["vector"])[order]
