@@ -46,6 +46,6 @@ def utc_timestamp_14(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     return F.when(
-        t.rlike(r"^[0-9]{14}$"),
+        t.rlike(r"^[0-9]{14}\z"),
         F.try_to_timestamp(F.concat(t, F.lit("+0000")), F.lit("yyyyMMddHHmmssZ")),
     )

@@ -12,7 +12,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_DECIMAL_INT = r"^-?[0-9]+$"
+_DECIMAL_INT = r"^-?[0-9]+\z"
 
 
 def trim_white_space(c: Column | str) -> Column:
@@ -57,13 +57,6 @@ def with_parsed_line(df: DataFrame, line_col: str = "line", out: str = "_p") ->
     return parsed.withColumn(out, parsed_fields(F.col("_v"))).drop("_v")
 
 
-def parsed_line(line: Column | str) -> Column:
-    """``parsed_fields`` of a line as one expression (for small inputs;
-    ``with_parsed_line`` parses each line only once)."""
-    text = F.col(line) if isinstance(line, str) else line
-    return parsed_fields(F.try_parse_json(text))
-
-
 def parsed_fields(v: Column) -> Column:
     """Struct of the locator fields of one trimmed index line, given its
     parsed JSON value (NULL when the line is not JSON).

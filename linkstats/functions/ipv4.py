@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Dotted IPv4: four decimal numbers of 1 to 3 digits, nothing else.
-_DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 # a.b.c.d/n
-_CIDR = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})/([0-9]{1,2})$"
+_CIDR = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})/([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
 def _octets_value(text: Column, pattern: str) -> Column:
     """32-bit value of the dotted quad in ``text``; NULL unless every octet
     is 0 to 255."""
-    octs = [F.regexp_extract(text, pattern, i).cast("bigint") for i in range(1, 5)]
+    octs = [F.regexp_extract(text, pattern, i).try_cast("bigint") for i in range(1, 5)]
     in_range = octs[0] <= 255
     for o in octs[1:]:
         in_range = in_range & (o <= 255)
@@ -39,14 +39,14 @@ def is_valid_ipv4(ip: Column | str) -> Column:
 def cidr_address(cidr: Column | str) -> Column:
     """Numeric value of the address part of a valid a.b.c.d/n, else NULL."""
     c = _col(cidr)
-    plen = F.regexp_extract(c, _CIDR, 5).cast("int")
+    plen = F.regexp_extract(c, _CIDR, 5).try_cast("int")
     return F.when(plen <= 32, _octets_value(c, _CIDR))
 
 
 def cidr_prefix_length(cidr: Column | str) -> Column:
     """n of a valid a.b.c.d/n (0 to 32), else NULL."""
     c = _col(cidr)
-    plen = F.regexp_extract(c, _CIDR, 5).cast("int")
+    plen = F.regexp_extract(c, _CIDR, 5).try_cast("int")
     return F.when(cidr_address(c).isNotNull(), plen)
 
 

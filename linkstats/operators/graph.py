@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkstats.operators.components import component_labels
 from linkstats.sources.workspace import checkpoint_root
 
 
@@ -32,7 +33,8 @@ def pagerank(
 
     ``edges`` has source and target; self loops are dropped and repeated
     edges count once. Iterates until no rank changes by more than ``tol``
-    relative, or ``max_iter`` iterations. Returns host, rank.
+    relative, and raises an error if that takes more than ``max_iter``
+    iterations. Returns host, rank.
 
     Each iteration joins the out-edges with the current ranks and sums the
     contributions per target (one shuffle on target). The ranks are
@@ -88,42 +90,16 @@ def pagerank(
             )
             .checkpoint(eager=True)
         )
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tol} within {max_iter} iterations")
     return ranks.select(F.col("node").alias("host"), "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 10_000, check_every: int = 4) -> DataFrame:
-    """Undirected components: each node's component is the smallest node
-    name (code point order) in it; size is the component's node count.
-
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select("source", "target")
-    und = (
-        e.union(e.select(F.col("target").alias("source"), F.col("source").alias("target")))
-        .where(F.col("source") != F.col("target"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = graph_nodes(e).select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    it = 0
-    while it < max_iter:
-        prev = labels
-        for _ in range(check_every):
-            offered = und.join(labels.select(F.col("node").alias("source"), "label"), "source").groupBy(
-                F.col("target").alias("node")
-            ).agg(F.min("label").alias("_offer"))
-            labels = labels.join(offered, "node", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
-            )
-            it += 1
-        labels = labels.checkpoint(eager=True)
-        changed = labels.join(prev.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("host"), F.col("label").alias("component"), "size")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected components: each host's component is the smallest host
+    name (code point order) in it; size is the component's host count."""
+    labels = component_labels(edges)
+    hosts = graph_nodes(edges.select("source", "target")).join(labels, "node", "left")
+    hosts = hosts.select("node", F.coalesce("component", "node").alias("component"))
+    sizes = hosts.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return hosts.join(sizes, "component").select(F.col("node").alias("host"), "component", "size")

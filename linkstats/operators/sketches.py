@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from linkstats.functions import urls
 
 
-def approx_distinct_links_per_website(links: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct link texts per website."""
+def approx_distinct_links_per_website(links: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated number of distinct link texts per website.
+
+    A sketch lists its values while they are few, so small websites take
+    little memory and are counted almost exactly. Large ones use
+    2^``log_buckets`` buckets, with a standard error of about 0.8% by default.
+    """
     w = links.select("link", urls.website(F.col("link")).alias("website"))
-    return w.groupBy("website").agg(
-        F.greatest(F.approx_count_distinct("link", rsd).cast("double"), F.lit(1.0)).alias("n_distinct_est")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("link", F.lit(log_buckets)))
+    return w.groupBy("website").agg(F.greatest(estimate.cast("double"), F.lit(1.0)).alias("n_distinct_est"))
 
 
 def _misra_gries(k: int):
@@ -43,10 +49,10 @@ def _misra_gries(k: int):
     return run
 
 
-def heavy_hitters(values: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(values: DataFrame, share: float = 0.01) -> DataFrame:
     """Values holding at least ``share`` of all rows, in one pass.
 
-    Each task keeps a Misra-Gries summary of at most ``k`` counters over its
+    Each task keeps a Misra-Gries summary of at most k = 20 / ``share`` counters over its
     rows (Arrow batches, bounded memory) and emits it with its row count;
     summaries are summed per value in a distributed aggregate. Each
     estimate is below the true count by at most n / (k + 1), so every value
@@ -54,6 +60,9 @@ def heavy_hitters(values: DataFrame, share: float = 0.01, k: int = 2000) -> Data
     The summed summaries (at most k rows per task) are written to the
     checkpoint folder once to read the total n.
     """
+    if not 0 < share <= 1:
+        raise ValueError("share must lie in (0, 1]")
+    k = math.ceil(20 / share)
     name = values.columns[0]
     schema = StructType(
         [StructField("website", StringType(), True), StructField("c", LongType(), True), StructField("is_total", LongType(), True)]
@@ -66,10 +75,10 @@ def heavy_hitters(values: DataFrame, share: float = 0.01, k: int = 2000) -> Data
     return keep.select(F.col("website").alias(name), F.col("c").cast("double").alias("n_links_est"))
 
 
-def approx_heavy_websites(links: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_websites(links: DataFrame, share: float = 0.01) -> DataFrame:
     """Websites receiving at least ``share`` of all links (estimated)."""
     w = links.select(urls.website(F.col("link")).alias("website"))
-    return heavy_hitters(w, share, k)
+    return heavy_hitters(w, share)
 
 
 def approx_capture_size_quantiles(locators: DataFrame, accuracy: int = 10_000) -> DataFrame:

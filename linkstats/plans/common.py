@@ -7,11 +7,6 @@ from pyspark.sql import SparkSession
 from linkstats.sources.tables import Tables
 from linkstats.sources.workspace import fresh_dir
 
-# Reports over a stored snapshot of the lookup tables are dated at this
-# fixed instant by default, so reruns reproduce the same ages. Pass
-# ``as_of=None`` to date a report at the start of the run instead.
-SNAPSHOT_AS_OF = "2026-07-01 00:00:00"
-
 DEFAULT_STEPS = ("country", "category", "age")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkstats.operators import enrich as E
-from linkstats.plans.common import SNAPSHOT_AS_OF, tables
+from linkstats.plans.common import tables
 from linkstats.plans.links import website_link_counts
 
 
@@ -27,7 +27,7 @@ def website_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.website_category(website_link_counts(spark, data_dir), t.site_categories)
 
 
-def website_age(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+def website_age(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Each website's domain age in 365-day years at ``as_of``."""
     t = tables(spark, data_dir)
     return E.website_age(website_link_counts(spark, data_dir), t.registrations, as_of)
@@ -46,7 +46,7 @@ def enrich_with(spark: SparkSession, data_dir: str, counts: DataFrame, steps, as
     )
 
 
-def enrich_websites(spark: SparkSession, data_dir: str, steps=("age", "bogus", "country"), as_of=SNAPSHOT_AS_OF) -> DataFrame:
+def enrich_websites(spark: SparkSession, data_dir: str, steps=("age", "bogus", "country"), as_of=None) -> DataFrame:
     """Website counts with one column per chosen step, in order. The default
     steps show that an unknown step ('bogus') is skipped with a warning."""
     return enrich_with(spark, data_dir, website_link_counts(spark, data_dir), steps, as_of)

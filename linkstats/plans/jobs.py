@@ -3,9 +3,7 @@ incremental."""
 
 from __future__ import annotations
 
-import datetime as _dt
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +11,11 @@ from pyspark.sql import functions as F
 from linkstats.operators import captures as C
 from linkstats.operators import extraction as X
 from linkstats.operators import websites as W
-from linkstats.plans.common import DEFAULT_STEPS, SNAPSHOT_AS_OF, out_folder, tables
+from linkstats.plans.common import DEFAULT_STEPS, out_folder, tables
 from linkstats.plans.enrichment import enrich_with
 from linkstats.sources.link_table import LinkTable, path_exists
 from linkstats.sources.sinks import check_format, website_parquet_sink
+from linkstats.sources.tables import table_path
 
 
 # --- extraction ------------------------------------------------------------
@@ -80,17 +79,23 @@ def extract_job(
     """
     out = out_folder(spark, out_dir, "extract")
     table = LinkTable(spark, out_folder(spark, table_dir, "link-table"))
-    table.create(tables(spark, data_dir).external_links, "link")
+    table.create(table_path(data_dir, "external_links"))
     staged = _stage_extraction(spark, data_dir, out, n_crawls, domain, limit)
-    batch_id = "extract-" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    table.append(X.link_rows(staged).select("link"), batch_id)
-    return table.batch(batch_id)
+    return table.batch(table.append(X.link_rows(staged).select("link")))
 
 
 def _run_key(n_crawls, domain, limit) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", f"resume-{n_crawls}-{domain}-{limit or 0}")
 
 
+def _file_bounds(captures: DataFrame, n_units: int) -> list[str]:
+    """Archive file names that cut the captures' files into up to ``n_units``
+    ranges of about equal size, estimated from 1,000 files chosen by hash."""
+    some = captures.select("filename").distinct().orderBy(F.xxhash64("filename"), "filename").limit(1000).collect()
+    names = sorted(r.filename for r in some)
+    return sorted({names[len(names) * i // n_units] for i in range(1, n_units)}) if names else []
+
+
 def extract_resume_after_stop(
     spark: SparkSession,
     data_dir: str,
@@ -98,53 +103,36 @@ def extract_resume_after_stop(
     domain: str = "com",
     limit: int | None = None,
     table_dir: str | None = None,
-    n_units: int = 8,
-    units_per_commit: int = 2,
+    n_units: int = 4,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Extraction that can be stopped at any point and started again with
     the same parameters; the link table ends as if it had run once.
 
-    Captures are split into ``n_units`` units by a hash of their archive
-    file, so each commit reads only its units' archive members. Each group
-    of ``units_per_commit`` units is written as one job with dynamic
-    partition overwrite, one ``batch`` partition per unit: the group's
-    append is all-or-nothing, and redoing a unit replaces its partition
-    instead of doubling it. A progress table records finished units (also
-    those without links), which later runs skip; a run after completion
-    appends nothing. ``stop_after`` ends the run after that many commits.
-    Returns the whole link table.
+    Captures are cut into about ``n_units`` units by ranges of archive file
+    names, which the scan of the archive members can skip by. The first run
+    records the ranges in the table's log and later runs reuse them, whatever
+    ``n_units`` they are given. Each unit is one batch of the link table, so
+    its append is all-or-nothing; later runs skip committed units, and a run
+    after completion appends nothing. ``stop_after`` ends the run after that
+    many commits. Returns the whole link table.
     """
     table = LinkTable(spark, out_folder(spark, table_dir, "link-table"))
-    table.create(tables(spark, data_dir).external_links, "link")
+    table.create(table_path(data_dir, "external_links"))
     key = _run_key(n_crawls, domain, limit)
-    progress = f"{table.root}/_progress/{key}"
-    done = {b[len(key) + 2 :] for b in table.batches() if b.startswith(key + "-u")}
-    if path_exists(spark, progress):
-        done |= {str(r.unit) for r in spark.read.parquet(progress).select("unit").distinct().collect()}
-    todo = [u for u in range(n_units) if f"{u:05d}" not in done]
     captures, _ = _selected(spark, data_dir, n_crawls, domain, limit)
-    unit = F.pmod(F.xxhash64("filename"), F.lit(n_units))
+    done = table.committed()
+    if f"{key}-plan" not in done:
+        table.commit(f"{key}-plan", [], _file_bounds(captures, n_units))
+        done = table.committed()
+    bounds = [None, *done[f"{key}-plan"].notes, None]
     members = tables(spark, data_dir).warc_members
-    commits = 0
-    for i in range(0, len(todo), max(units_per_commit, 1)):
-        if stop_after is not None and commits >= stop_after:
-            break
-        group = todo[i : i + max(units_per_commit, 1)]
-        part = captures.where(unit.isin(group))
-        part_members = members.where(F.pmod(F.xxhash64("filename"), F.lit(n_units)).isin(group))
-        rows = X.link_rows(X.record_links(X.fetch_and_decode(part, part_members)))
-        labelled = rows.select(
-            "link", F.concat(F.lit(key + "-u"), F.lpad(unit.cast("string"), 5, "0")).alias("batch")
-        ).where(F.col("link").isNotNull())
-        (
-            labelled.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(table.root)
-        )
-        spark.createDataFrame([(f"{u:05d}",) for u in group], "unit string").write.mode("append").parquet(progress)
-        commits += 1
+    todo = [i for i in range(len(bounds) - 1) if f"{key}-{i:05d}" not in done]
+    for i in todo[:stop_after]:
+        name, low, high = F.col("filename"), bounds[i], bounds[i + 1]
+        own = (F.lit(True) if low is None else name >= low) & (F.lit(True) if high is None else name < high)
+        rows = X.link_rows(X.record_links(X.fetch_and_decode(captures.where(own), members.where(own))))
+        table.append(rows.select("link"), f"{key}-{i:05d}")
     return table.scan()
 
 
@@ -163,7 +151,7 @@ def analyze_job(
     spark: SparkSession,
     data_dir: str,
     steps=DEFAULT_STEPS,
-    as_of=SNAPSHOT_AS_OF,
+    as_of=None,
     output: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
@@ -187,7 +175,7 @@ def crawl_to_report(
     domain: str = "com",
     limit: int | None = None,
     steps=DEFAULT_STEPS,
-    as_of=SNAPSHOT_AS_OF,
+    as_of=None,
     output: str | None = None,
     fmt: str = "parquet",
     staging_dir: str | None = None,
@@ -206,7 +194,7 @@ def crawl_to_report(
     staged = _stage_extraction(spark, data_dir, out, n_crawls, domain, limit)
     links = X.link_rows(staged).select("link")
     if staging_dir:
-        LinkTable(spark, staging_dir).append(links, "crawl-to-report")
+        LinkTable(spark, staging_dir).append(links)
     report = _report(spark, data_dir, links, steps, as_of)
     return _ordered(website_parquet_sink(_ordered(report), target, fmt))
 
@@ -235,7 +223,7 @@ def incremental_report_merge(
     batch_id: str = "extract-defaults",
     report_dir: str | None = None,
     steps=DEFAULT_STEPS,
-    as_of=SNAPSHOT_AS_OF,
+    as_of=None,
     n_crawls: int = 3,
     domain: str = "com",
     limit: int | None = None,

@@ -10,6 +10,7 @@ from linkstats.plans.archive import page_external_links
 from linkstats.plans.common import out_folder, tables
 from linkstats.sources import link_table as LT
 from linkstats.sources.sinks import website_parquet_sink as _sink
+from linkstats.sources.tables import table_path
 
 
 def link_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +38,11 @@ def top_websites(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return W.top_websites(website_link_counts(spark, data_dir), k)
 
 
-def link_table_append(spark: SparkSession, data_dir: str, table_dir: str | None = None, batch_id: str = "pages") -> DataFrame:
+def link_table_append(spark: SparkSession, data_dir: str, table_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Append the stored pages' external links to a link table that starts
     as the stored link table (created when missing); return the table."""
     table = LT.LinkTable(spark, out_folder(spark, table_dir, "link-table"))
-    table.create(tables(spark, data_dir).external_links, "link")
+    table.create(table_path(data_dir, "external_links"))
     table.append(page_external_links(spark, data_dir), batch_id, "link")
     return table.scan()
 

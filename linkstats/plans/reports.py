@@ -11,7 +11,7 @@ from linkstats.operators import quality as Q
 from linkstats.operators import rollups as R
 from linkstats.operators import sketches as S
 from linkstats.plans.archive import stored_pages
-from linkstats.plans.common import DEFAULT_STEPS, SNAPSHOT_AS_OF, tables
+from linkstats.plans.common import DEFAULT_STEPS, tables
 from linkstats.plans.enrichment import enrich_with
 from linkstats.plans.jobs import link_provenance_extract
 from linkstats.plans.links import link_table_scan, website_link_counts
@@ -25,7 +25,7 @@ from linkstats.sources.tables import table_path
 
 # --- report roll-ups -------------------------------------------------------
 
-def website_report(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+def website_report(spark: SparkSession, data_dir: str, steps=DEFAULT_STEPS, as_of=None) -> DataFrame:
     """The enriched website counts of the link table (not written)."""
     return enrich_with(spark, data_dir, website_link_counts(spark, data_dir), steps, as_of)
 
@@ -40,7 +40,7 @@ def category_link_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.totals_by(website_report(spark, data_dir), "category")
 
 
-def age_band_link_totals(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+def age_band_link_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Websites and links per band of domain age."""
     return R.age_band_link_totals(website_report(spark, data_dir, as_of=as_of))
 

@@ -77,15 +77,19 @@ def member_extents(members: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(locators: DataFrame, members: DataFrame, with_bytes: bool) -> DataFrame:
-    """Group locator rows (counting exact copies), find the stored pieces of
-    each range and check they cover it.
+def _counted(locators: DataFrame) -> DataFrame:
+    """Distinct locator rows with how often each occurs, as ``copies``."""
+    return locators.groupBy(*locators.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _assemble(loc: DataFrame, members: DataFrame, with_bytes: bool) -> DataFrame:
+    """Find the stored pieces of the range of each counted locator row and
+    check that they cover it.
 
     Returns the locator columns, ``copies``, ``stored`` (every byte of the
     range is stored), ``has_file`` and, with ``with_bytes``, ``content``.
     """
-    cols = locators.columns
-    loc = locators.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    cols = [c for c in loc.columns if c != "copies"]
     loc = loc.withColumn("_rs", F.col("offset")).withColumn("_re", F.col("offset") + F.col("length") - 1)
     loc = loc.join(member_extents(members), "filename", "left")
     in_extent = F.coalesce((F.col("_rs") >= F.col("_first")) & (F.col("_re") <= F.col("_last")), F.lit(False))
@@ -152,7 +156,7 @@ def range_coverage(locators: DataFrame, members: DataFrame) -> DataFrame:
     """Per distinct locator row (with ``copies``): ``stored`` when every byte
     of its range is stored, and ``has_file`` when its file has any stored
     member. Reads no member bytes."""
-    return _assemble(locators, members.select("filename", "offset", "length"), with_bytes=False)
+    return _assemble(_counted(locators), members.select("filename", "offset", "length"), with_bytes=False)
 
 
 def archive_range_fetch(locators: DataFrame, members: DataFrame, keep_copies: bool = False) -> DataFrame:
@@ -166,13 +170,21 @@ def archive_range_fetch(locators: DataFrame, members: DataFrame, keep_copies: bo
     fetched once; with ``keep_copies`` they come back as one row with a
     ``copies`` count, else as repeated rows.
 
-    Members and ranges are cut into offset buckets of ``BUCKET_BYTES`` so
-    the join is an equi-join on (filename, bucket); a pair meets once, in
-    the first bucket both span. Ranges outside a file's stored extent never
+    Members of other files are left out before any bytes move. A range that
+    is exactly one member, the usual case, takes a plain join on its place.
+    For the others, members and ranges are cut into offset buckets of
+    ``BUCKET_BYTES`` so the join is an equi-join on (filename, bucket); a
+    pair meets once, in the first bucket both span. Ranges outside a file's stored extent never
     enter the join, so a bogus length cannot multiply rows.
     """
     cols = locators.columns
-    a = _assemble(locators, members, with_bytes=True)
+    place = ["filename", "offset", "length"]
+    loc = _counted(locators)
+    whole = members.join(loc.select("filename").distinct(), "filename", "left_semi").select(*place, F.col("member").alias("content"))
+    exact = loc.join(whole, place).select(*cols, "copies", F.lit(True).alias("stored"), F.lit(True).alias("has_file"), "content")
+    other = loc.join(members.select(*place), place, "left_anti")
+    near = members.join(other.select("filename").distinct(), "filename", "left_semi")
+    a = exact.unionByName(_assemble(other, near, with_bytes=True))
     out = a.select(
         *cols,
         "copies",

@@ -35,25 +35,3 @@ def capture_index_scan(index: DataFrame) -> DataFrame:
     after trimming are dropped. Repeated rows stay repeated."""
     trimmed = index.select("crawl_id", "seq", trim_white_space(F.col("line")).alias("line"))
     return trimmed.where(F.length("line") > 0)
-
-
-def read_index_lines(spark: SparkSession, paths: list[str] | str, crawl_id: str) -> DataFrame:
-    """Read one crawl's raw CDX JSON-lines index files as capture_index rows.
-
-    ``seq`` is the line's position within its file, offset by the file's
-    order in ``paths`` (files are numbered apart by 2^40 lines).
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    frames = []
-    for i, p in enumerate(paths):
-        lines = spark.read.text(p).select(
-            F.lit(crawl_id).alias("crawl_id"),
-            (F.lit(i).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("seq"),
-            F.col("value").alias("line"),
-        )
-        frames.append(lines)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

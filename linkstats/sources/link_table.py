@@ -2,10 +2,10 @@
 
 Two storages are offered:
 
-* ``LinkTable`` - a Parquet folder partitioned by ``batch``. Each append
-  writes one batch partition with dynamic partition overwrite, which Spark
-  stages and moves into place at job commit, so an append is all-or-nothing
-  and writing the same batch id again replaces it instead of doubling it.
+* ``LinkTable`` - Parquet data folders and a log of commit records. A batch
+  counts once its record is written, after all of its data, so an append is
+  all-or-nothing on any storage. The table may refer to rows that are stored
+  elsewhere instead of copying them.
 * JDBC (``jdbc_link_table_scan`` / ``jdbc_link_table_append``) - an existing
   database table read in parallel through explicit predicates, since a lone
   text column cannot serve as a numeric partition column.
@@ -14,8 +14,10 @@ Two storages are offered:
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,65 +42,71 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+COMMIT_SCHEMA = "batch string, at bigint, paths array<string>, notes array<string>"
+
+
 class LinkTable:
-    """A link table stored as a Parquet folder of committed batches."""
+    """A link table made of committed batches.
+
+    ``<root>/commits`` holds one record per commit: the batch id, the time,
+    the folders with its rows, and notes of the job that wrote it. The
+    latest record of a batch id counts, so writing an id again replaces
+    that batch. Data without a record is left over from a stopped write and
+    is never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
-
-    def create(self, initial: DataFrame | None = None, link_col: str | None = None) -> "LinkTable":
-        """Create the table if it is missing, holding ``initial`` as batch
-        'base' (or no rows)."""
-        if not self.exists():
-            rows = (
-                _links_only(initial, link_col)
-                if initial is not None
-                else self.spark.createDataFrame([], LINK_SCHEMA)
-            )
-            self._write(rows, "base")
-        return self
+    def committed(self) -> dict[str, Row]:
+        """The current commit record of each batch."""
+        if not path_exists(self.spark, f"{self.root}/commits"):
+            return {}
+        records = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").where("batch is not null")
+        return {r.batch: r for r in sorted(records.collect(), key=lambda r: r["at"])}
 
-    def _write(self, links: DataFrame, batch_id: str) -> None:
+    def commit(self, batch_id: str, paths: list[str], notes: list[str] | None = None) -> None:
+        """Record that ``paths`` hold the rows of a batch."""
         if not _BATCH_ID.match(batch_id):
             raise ValueError(f"invalid batch id {batch_id!r}")
-        (
-            links.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.root)
-        )
-
-    def append(self, df: DataFrame, batch_id: str, link_col: str | None = None) -> None:
-        """Append the link column of ``df`` as batch ``batch_id``, creating
-        the table if needed. Appends never deduplicate rows; rewriting an
-        existing batch id replaces that batch."""
+        record = self.spark.createDataFrame([(batch_id, time.time_ns(), paths, notes or [])], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+
+    def create(self, stored: str | None = None) -> "LinkTable":
+        """Create the table if it is missing. It starts with the rows of the
+        Parquet table at ``stored``, which stay where they are."""
+        if "base" not in self.committed():
+            self.commit("base", [stored] if stored else [])
+        return self
+
+    def append(self, df: DataFrame, batch_id: str | None = None, link_col: str | None = None) -> str:
+        """Append the link column of ``df`` and return the batch's id.
+
+        Rows are never deduplicated, and each call adds a batch of its own.
+        A job that may repeat a write after a stop names its ``batch_id``:
+        the same id again replaces that batch.
+        """
         self.create()
-        self._write(_links_only(df, link_col), batch_id)
-
-    def batches(self) -> list[str]:
-        """Ids of the committed batches."""
-        if not self.exists():
-            return []
-        fs, p = _fs(self.spark, self.root)
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch="):
-                out.append(name[len("batch="):])
-        return sorted(out)
-
-    def scan(self, with_batch: bool = False) -> DataFrame:
-        """All committed rows, repeats kept."""
-        df = self.spark.read.parquet(self.root)
-        return df.select("link", "batch") if with_batch else df.select("link")
+        unique = uuid.uuid4().hex
+        batch_id = batch_id or f"append-{unique}"
+        path = f"{self.root}/data/{batch_id}-{unique[:12]}"
+        _links_only(df, link_col).write.parquet(path)
+        self.commit(batch_id, [path])
+        return batch_id
+
+    def scan(self, prefix: str = "") -> DataFrame:
+        """All committed rows, repeats kept, of the batches whose id starts with ``prefix``."""
+        return self._read([p for b, r in self.committed().items() if b.startswith(prefix) for p in r.paths])
 
     def batch(self, batch_id: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/batch={batch_id}").select("link")
+        """The rows of one committed batch."""
+        return self._read(self.committed()[batch_id].paths)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], LINK_SCHEMA)
+        return self.spark.read.schema(LINK_SCHEMA).parquet(*paths).where(F.col("link").isNotNull())
 
 
 def link_table_scan(links: DataFrame) -> DataFrame:

@@ -17,10 +17,12 @@ invalid bytes dropped.
 
 from __future__ import annotations
 
+import re
 import zlib
 from dataclasses import dataclass
 
 CRLF = b"\r\n"
+_CHUNK_SIZE = re.compile(rb"[0-9A-Fa-f]+")
 _VERSIONS = (b"WARC/1.0", b"WARC/1.1")
 
 
@@ -59,14 +61,18 @@ def gunzip_members(data: bytes):
         pos = n - len(d.unused_data)
 
 
-def _header_fields(block: bytes) -> dict[str, str]:
+def _header_fields(block: bytes, strict: bool = True) -> dict[str, str]:
+    """Header values by lower-case name, the first of repeated ones. Lines
+    without ':' are errors if ``strict`` and are skipped otherwise."""
     fields: dict[str, str] = {}
     for raw in block.split(CRLF):
         if not raw:
             continue
         name, sep, value = raw.partition(b":")
-        if not sep:
-            raise DecodeError("warc: header line without ':'")
+        if not sep or (not strict and raw[:1] in b" \t"):
+            if strict:
+                raise DecodeError("warc: header line without ':'")
+            continue
         key = name.decode("latin-1").strip().lower()
         fields.setdefault(key, value.decode("utf-8", "replace").strip())
     return fields
@@ -80,10 +86,9 @@ def _dechunk(body: bytes) -> bytes:
         if eol < 0:
             raise DecodeError("http: bad chunk header")
         size_text = body[pos:eol].split(b";", 1)[0].strip()
-        try:
-            size = int(size_text, 16)
-        except ValueError:
-            raise DecodeError("http: bad chunk size") from None
+        if not _CHUNK_SIZE.fullmatch(size_text):
+            raise DecodeError("http: bad chunk size")
+        size = int(size_text, 16)
         pos = eol + 2
         if size == 0:
             return bytes(out)
@@ -123,7 +128,7 @@ def http_body(payload: bytes) -> tuple[int | None, bytes]:
         status = int(parts[1])
     else:
         raise DecodeError("http: bad status line")
-    fields = _header_fields(CRLF.join(head[1:]))
+    fields = _header_fields(CRLF.join(head[1:]), strict=False)
     if "chunked" in fields.get("transfer-encoding", "").lower():
         body = _dechunk(body)
     encoding = fields.get("content-encoding", "")
@@ -192,13 +197,17 @@ def _gunzip_prefix(data: bytes) -> tuple[bytes, bool]:
     d = zlib.decompressobj(31)
     out = bytearray()
     view = memoryview(data)
-    fed = 0
-    try:
-        while fed < len(view) and not d.eof:
-            out += d.decompress(view[fed : fed + 8192])
-            fed = min(fed + 8192, len(view))
-    except zlib.error:
-        return bytes(out), False
+    fed, step = 0, 8192
+    while fed < len(view) and not d.eof:
+        before = d.copy()
+        try:
+            out += d.decompress(view[fed : fed + step])
+        except zlib.error:
+            if step == 1:
+                return bytes(out), False
+            d, step = before, 1  # an error loses the output of its step: go on byte by byte
+            continue
+        fed = min(fed + step, len(view))
     return bytes(out), d.eof and not d.unused_data and fed == len(view)
 
 

@@ -8,6 +8,8 @@ results, so calling the job again with the same folders resumes it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,6 @@ from linkstats.sources.link_table import LinkTable
 from linkstats.sources.tables import table_path
 from linkstats.streaming.runs import commit_batch, read_committed, read_stream, run_available
 
-# Above this many distinct archive files in one micro-batch, the batch's
-# archive members are found by a join alone instead of also by a pushed-down
-# file name list.
-MAX_LISTED_FILES = 10_000
-
 
 def _utc_day(ts):
     """The UTC calendar date of a timestamp, whatever the session zone."""
@@ -159,19 +156,6 @@ def streaming_crawl_day_counts(
 
 # --- continuous extraction -------------------------------------------------
 
-def _members_for(captures: DataFrame, members: DataFrame) -> DataFrame:
-    """The archive members of the files a batch's captures name.
-
-    When the batch names few enough files, their names go into the scan as
-    a filter, so Parquet skips row groups of other files; the join in the
-    fetch keeps the result exact either way.
-    """
-    files = captures.select("filename").distinct().limit(MAX_LISTED_FILES + 1).collect()
-    if len(files) > MAX_LISTED_FILES:
-        return members
-    return members.where(F.col("filename").isin([r.filename for r in files]))
-
-
 def extract_batch(batch: DataFrame, members: DataFrame, domain: str = "com"):
     """One batch of raw index rows to (external link rows, per-capture
     errors, unusable lines). Every usable line under ``domain`` is a
@@ -180,19 +164,24 @@ def extract_batch(batch: DataFrame, members: DataFrame, domain: str = "com"):
     bad = rows.where(~F.col("ok")).select("crawl_id", "seq", "line", F.col("error").alias("reason"))
     locators = rows.drop("line", "capture_time", "status", "mime", "language")
     captures = C.capture_domain_filter(locators, domain)
-    rec = X.record_links(X.fetch_and_decode(captures, _members_for(captures, members)))
+    rec = X.record_links(X.fetch_and_decode(captures, members))
     rec = rec.persist()
     links = X.link_rows(rec)
     errors = X.capture_stats(rec).where(F.col("error").isNotNull())
     return links, errors, bad, rec
 
 
+def _stream_prefix(out: str) -> str:
+    return f"stream-{hashlib.sha256(out.encode()).hexdigest()[:12]}-"
+
+
 def extract_stream(index: DataFrame, members: DataFrame, table: LinkTable, out: str, domain: str = "com") -> None:
     """Extract the external links of a stream of raw index rows into the
     link table until the input present now is consumed.
 
-    Batch ``n`` is appended to the link table as batch ``stream-n`` in one
-    job (all or nothing; a replay replaces it). Per-capture errors go to
+    Each micro-batch is appended to the link table under an id made of the
+    stream's output folder and the batch's number, all or nothing; a replay
+    replaces it. Per-capture errors go to
     ``<out>/capture_errors``, unusable lines to ``<out>/quarantine``.
     """
 
@@ -203,7 +192,7 @@ def extract_stream(index: DataFrame, members: DataFrame, table: LinkTable, out:
             links, errors, bad, rec = extract_batch(batch, members, domain)
             commit_batch(bad, f"{out}/quarantine", batch_id)
             commit_batch(errors, f"{out}/capture_errors", batch_id)
-            table.append(links.select("link"), f"stream-{batch_id:08d}")
+            table.append(links.select("link"), f"{_stream_prefix(out)}{batch_id:08d}")
         finally:
             if rec is not None:
                 rec.unpersist()
@@ -212,9 +201,9 @@ def extract_stream(index: DataFrame, members: DataFrame, table: LinkTable, out:
     run_available(index.writeStream.foreachBatch(commit), f"{out}/checkpoint")
 
 
-def stream_appended(table: LinkTable) -> DataFrame:
-    """The link rows the streaming extraction appended to ``table``."""
-    return table.scan(with_batch=True).where(F.col("batch").startswith("stream-")).select("link")
+def stream_appended(table: LinkTable, out: str) -> DataFrame:
+    """The link rows that the stream with output folder ``out`` appended to ``table``."""
+    return table.scan(_stream_prefix(out))
 
 
 def streaming_extract_append(
@@ -224,7 +213,7 @@ def streaming_extract_append(
     out_dir: str | None = None,
     source: str | None = None,
     domain: str = "com",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 100,
 ) -> DataFrame:
     """Extract external links continuously as index lines arrive, appending
     to the link table (created from the stored link table when missing).
@@ -233,8 +222,8 @@ def streaming_extract_append(
     """
     out = out_folder(spark, out_dir, "stream-extract")
     table = LinkTable(spark, table_dir.rstrip("/") if table_dir else f"{out}/link-table")
-    table.create(tables(spark, data_dir).external_links, "link")
+    table.create(table_path(data_dir, "external_links"))
     path = source or table_path(data_dir, "capture_index")
     index = read_stream(spark, path, "capture_index", max_files_per_trigger)
     extract_stream(index, tables(spark, data_dir).warc_members, table, out, domain)
-    return stream_appended(table)
+    return stream_appended(table, out)

@@ -4,6 +4,7 @@ tables, at the smallest scale and over the odd-row copy of the tables."""
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
@@ -18,7 +19,7 @@ CASES = {
     "website_ip": (enrichment.website_ip, enrichment.WEBSITE_IP_SQL),
     "website_country": (enrichment.website_country, enrichment.WEBSITE_COUNTRY_SQL),
     "website_category": (enrichment.website_category, enrichment.WEBSITE_CATEGORY_SQL),
-    "website_age": (enrichment.website_age, enrichment.WEBSITE_AGE_SQL),
+    "website_age": (partial(enrichment.website_age, as_of="2026-07-01 00:00:00"), enrichment.WEBSITE_AGE_SQL),
 }
 
 

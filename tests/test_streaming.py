@@ -19,6 +19,7 @@ from linkstats.operators import captures as C
 from linkstats.operators import extraction as X
 from linkstats.operators.websites import website_link_counts
 from linkstats.sources.catalog import capture_index_scan
+from linkstats.sources.link_table import LinkTable
 from linkstats.sources.tables import Tables, table_path
 from linkstats.streaming import jobs as SJ
 from tests.conftest import data_root, rows_of
@@ -97,5 +98,5 @@ def test_extract_append_resume(spark, folder):
     assert got.count() > 0
     assert rows_of(got) == rows_of(want)
     # The link table keeps its stored rows next to the appended ones.
-    table = spark.read.parquet(f"{run}/table")
-    assert table.where(F.col("batch") == "base").count() == t.external_links.where(F.col("link").isNotNull()).count()
+    stored = LinkTable(spark, f"{run}/table").batch("base")
+    assert rows_of(stored) == rows_of(t.external_links.where(F.col("link").isNotNull()))
