@@ -1,10 +1,10 @@
 """Language-model scoring of documents by prediction by partial matching.
 
-The model is a trie of byte contexts up to four bytes long with the counts of
+The model is a trie of byte contexts up to five bytes long with the counts of
 the bytes that followed them in the training documents. A byte is predicted by
 the longest context that has seen it. Each shorter step costs the probability
-of an escape, estimated from the number of distinct bytes the context has seen
-(method C), and bytes that the longer context knows are excluded below it.
+of an escape, estimated as half a count for every distinct byte the context has
+seen (method D), and bytes that the longer context knows are excluded below it.
 
 The trie is never gathered in one place. Documents are dealt into blocks; a
 block asks for the byte strings and words it holds, counted once each. The
@@ -25,7 +25,7 @@ from linkstats.llm.text_arrays import lower, text_slices, word_hashes, word_span
 from linkstats.sources.workspace import checkpoint_root
 
 BLOCK_BYTES = 32 << 20
-ORDER = 4
+ORDER = 5
 #: Marks the end of a text and stands before its start; no UTF-8 text holds this byte.
 END = 0xFF
 
@@ -34,7 +34,7 @@ _ASKED = "kind int, bucket int, block int, keys binary, counts binary"
 
 
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each row and its end mark, with the four bytes before it, as one number; and the row of each."""
+    """Each byte of each row and its end mark, with the ``ORDER`` bytes before it, as one number; and the row of each."""
     sizes = np.diff(offsets)
     start = offsets[:-1] + np.arange(len(sizes)) * ORDER + ORDER
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -83,9 +83,9 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> n
     barred_sum, barred = 0.0, 0.0
     for (count, _, _), (mass, kinds, below) in zip(levels, sums, strict=True):
         new = kinds - barred
-        room = mass - barred_sum + new
+        room = mass - barred_sum
         hit = ~found & (count > 0)
-        part = np.where(count > 0, count, new)
+        part = np.where(count > 0, count - 0.5, 0.5 * new)
         with np.errstate(divide="ignore", invalid="ignore"):
             result += np.where(~found & (room > 0), np.log10(part / room), 0.0)
         found |= hit

@@ -1,10 +1,12 @@
-"""Toxicity scores learned from many weak voters instead of labelled documents.
-
-Each voter looks for one family of abusive words or one pattern. A generative
-label model reads the voters' accuracies off how often they fire together,
-finds voters that repeat each other, and gives every document a probability of
-being toxic. A linear classifier over words and voters learns from those
-probabilities and scores all documents.
+"""Toxicity scores learned from many weak voters.
+
+Each voter looks for one family of abusive words, one pattern, or one word
+beginning that known toxic documents share. A generative label model estimates
+how often each voter fires on toxic and on clean texts, finds voters that
+repeat each other, and gives documents a probability of being toxic. A linear
+classifier over words and voters learns from those probabilities and scores all
+documents. Without known documents the voters' accuracies are read off how
+often they fire together.
 """
 
 from __future__ import annotations
@@ -71,6 +73,8 @@ PATTERN_VOTERS = (
 CLEAN_SHARE = 0.9
 SAMPLE_ROWS = 8_000
 MAX_WORDS = 800
+MAX_STEMS = 24
+STEM_BYTES = (4, 6)
 
 _FAMILIES = [line.split() for line in WORD_VOTERS.strip().splitlines()]
 N_VOTERS = len(_FAMILIES) + len(PATTERN_VOTERS)
@@ -83,8 +87,9 @@ def _hash_words(words: list[str]) -> np.ndarray:
 
 @dataclass
 class LinearModel:
-    """Weights by feature: the voters first, then the words in ``words`` (sorted hashes)."""
+    """Weights by feature: the voters, word beginnings in ``stems``, and words in ``words`` (hashes)."""
 
+    stems: np.ndarray
     words: np.ndarray
     weights: np.ndarray
     bias: float
@@ -93,71 +98,89 @@ class LinearModel:
 class Features:
     """Which voters fire and which of the given words occur in each text."""
 
-    def __init__(self, words: np.ndarray | None = None) -> None:
+    def __init__(self, stems: np.ndarray = np.zeros(0, np.uint64), words: np.ndarray = np.zeros(0, np.uint64)) -> None:
         table = {int(h): k for k, family in enumerate(_FAMILIES) for h in _hash_words(family)}
-        for k, h in enumerate([] if words is None else words):
-            table.setdefault(int(h), N_VOTERS + k)
-        self.hashes = np.array(sorted(table), np.uint64)
-        self.feature = np.array([table[int(h)] for h in self.hashes], np.int64)
+        for k, h in enumerate(words):
+            table.setdefault(int(h), N_VOTERS + len(stems) + k)
+        self.tables = [self._sorted(table), self._sorted({int(h): N_VOTERS + k for k, h in enumerate(stems)} or {0: 0})]
+
+    @staticmethod
+    def _sorted(table: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        hashes = sorted(table)
+        return np.array(hashes, np.uint64), np.array([table[h] for h in hashes], np.int64)
 
-    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per run of rows: first row, end row, distinct (row, feature) pairs, and all words with their rows."""
+    def find(self, texts: pa.Array) -> Iterator[tuple]:
+        """Per run of rows: first row, end row, distinct (row, feature) pairs, rows of words, words, and their beginnings."""
         for first, end, data, offsets in text_slices(texts):
             data = lower(data)
             starts, ends, first_word = word_spans(data, offsets, NOT_LETTERS)
             words = word_hashes(data, starts, ends)
-            at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-            hit = self.hashes[at] == words
+            begun = [word_hashes(data, starts, np.minimum(ends, starts + n)) for n in STEM_BYTES]
             row = np.repeat(np.arange(end - first), np.diff(first_word))
             low = pa.LargeStringArray.from_buffers(end - first, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes()))
-            pairs = [(row[hit] << 32) | self.feature[at[hit]]]
+            pairs = []
+            for found, (hashes, feature) in ((words, self.tables[0]), *((x, self.tables[1]) for x in begun)):
+                at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+                hit = hashes[at] == found
+                pairs.append((row[hit] << 32) | feature[at[hit]])
             for k, pattern in enumerate(PATTERN_VOTERS):
                 matched = np.flatnonzero(np.asarray(pc.match_substring_regex(low, pattern)))
                 pairs.append((matched << 32) | (len(_FAMILIES) + k))
             pairs = np.unique(np.concatenate(pairs))
-            yield first, end, pairs >> 32, pairs & 0xFFFFFFFF, row, words
+            yield first, end, pairs >> 32, pairs & 0xFFFFFFFF, row, words, begun
 
 
-def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vote_counter(stems: np.ndarray) -> Callable:
     """How many texts each pair of voters fires on; the pair (-1, -1) counts all texts."""
-    together, n, features = np.zeros((N_VOTERS, N_VOTERS)), 0, Features()
-    for batch in batches:
-        for first, end, row, feature, *_ in features.find(batch["text"]):
-            votes = np.zeros((end - first, N_VOTERS), np.float32)
-            votes[row, feature] = 1
-            together += votes.T @ votes
-            n += end - first
-    a, b = np.nonzero(together)
-    yield pa.RecordBatch.from_pydict({
-        "a": pa.array(np.append(a, -1), pa.int32()), "b": pa.array(np.append(b, -1), pa.int32()), "n": np.append(together[a, b], n).astype(np.int64),
-    })
-
-
-def label_model(together: np.ndarray, n: int, toxic_share: float) -> tuple[np.ndarray, float]:
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters, n, features = N_VOTERS + len(stems), 0, Features(stems)
+        together = np.zeros((voters, voters))
+        for batch in batches:
+            for first, end, row, feature, *_ in features.find(batch["text"]):
+                votes = np.zeros((end - first, voters), np.float32)
+                votes[row, feature] = 1
+                together += votes.T @ votes
+                n += end - first
+        a, b = np.nonzero(together)
+        counts = np.append(together[a, b], n).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"a": pa.array(np.append(a, -1), pa.int32()), "b": pa.array(np.append(b, -1), pa.int32()), "n": counts})
+    return count
+
+
+def _fit_gaps(corr: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The vector whose outer product is nearest to the correlations, apart from voters that repeat each other."""
+    known = np.where((others > 0) & (corr > 0.01), corr, np.nan)
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", RuntimeWarning)  # voters that never fire with two others have no median
+        triplets = known[:, :, None] * known[:, None, :] / known[None, :, :]
+        gap = np.sqrt(np.clip(np.nan_to_num(np.nanmedian(triplets, axis=(1, 2))), 0, 1))
+    for _ in range(3):
+        pairs = others * (corr - np.outer(gap, gap) < 0.2)
+        for _ in range(200):
+            gap = 0.5 * gap + 0.5 * np.clip((pairs * corr) @ gap / np.maximum(pairs @ gap**2, 1e-9), 0, 1)
+    return gap
+
+
+def label_model(together: np.ndarray, n: int, toxic_share: float, gap: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Weights and bias of the log-odds that a text is toxic, given which voters fire.
 
     If voters fire independently within a class, their covariance is
     share * (1 - share) * gap_j * gap_k, where a voter's gap is how much more
     often it fires on toxic texts. The gaps start from the median over triplets
     of voters and are fitted to all pairs but those whose covariance stays
-    unexplained; such repeating voters share weight.
+    unexplained. ``gap`` gives them instead where known documents show them.
+    Voters that repeat each other share weight.
     """
     rate = np.diag(together) / max(n, 1)
     spread = np.sqrt(np.maximum(rate * (1 - rate), 1e-12))
     corr = (together / max(n, 1) - np.outer(rate, rate)) / np.outer(spread, spread)
     use = (np.diag(together) > 0).astype(float)
     others = np.outer(use, use) * (1 - np.eye(len(use)))
-    known = np.where((others > 0) & (corr > 0.01), corr, np.nan)
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore", RuntimeWarning)  # voters that never fire with two others have no median
-        triplets = known[:, :, None] * known[:, None, :] / known[None, :, :]
-        gap = np.sqrt(np.clip(np.nan_to_num(np.nanmedian(triplets, axis=(1, 2))), 0, 1))
-    for _ in range(3):
-        extra = np.maximum(corr - np.outer(gap, gap), 0) * others
-        pairs = others * (extra < 0.2)
-        for _ in range(200):
-            gap = 0.5 * gap + 0.5 * np.clip((pairs * corr) @ gap / np.maximum(pairs @ gap**2, 1e-9), 0, 1)
-    gap = gap * spread / np.sqrt(toxic_share * (1 - toxic_share))
+    scale = np.sqrt(toxic_share * (1 - toxic_share)) / spread
+    gap = _fit_gaps(corr, others) if gap is None else np.clip(gap * scale, 0, 1) * use
+    extra = np.maximum(corr - np.outer(gap, gap), 0) * others
+    gap = gap / scale
     least = 0.5 / (n + 1)
     on_toxic = np.clip(rate + (1 - toxic_share) * gap, least, 1 - least)
     on_clean = np.clip(rate - toxic_share * gap, least, 1 - least)
@@ -189,58 +212,84 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     features = Features()
     for batch in batches:
-        for first, end, row, feature, word_row, words in features.find(batch["text"]):
+        for first, end, row, feature, word_row, words, begun in features.find(batch["text"]):
+            cut = np.searchsorted(word_row, np.arange(end - first + 1))
             for i in range(end - first):
-                own = np.unique(words[word_row == i]).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({
-                    "voters": pa.array([feature[row == i].astype(np.int32)], pa.list_(pa.int32())), "words": pa.array([own], pa.list_(pa.int64())),
-                })
-
-
-def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_col: str = "text") -> LinearModel:
-    """Learn from unlabelled texts. ``toxic_share`` is the expected share of toxic ones.
-
-    The label model uses all texts. The classifier is fitted on about
-    ``SAMPLE_ROWS`` of them, chosen by hash, and on the ``MAX_WORDS`` most
-    common words of those besides the voters.
+                own = slice(cut[i], cut[i + 1])
+                columns = [feature[row == i], np.unique(words[own]).astype(np.int64), np.unique(np.concatenate([x[own] for x in begun])).astype(np.int64)]
+                yield pa.RecordBatch.from_pydict(
+                    {"toxic": batch["toxic"].slice(first + i, 1)} | {k: pa.array([c], pa.list_(pa.int64())) for k, c in zip(("voters", "words", "stems"), columns, strict=True)}
+                )
+
+
+def _table_of(rows: pa.Table, name: str, columns: np.ndarray) -> np.ndarray:
+    """A 0/1 table of which row's list holds which of the sorted ``columns``."""
+    row, value = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows[name]).to_numpy()), pc.list_flatten(rows[name]).to_numpy()
+    table = np.zeros((rows.num_rows, len(columns)), np.float32)
+    if len(columns):
+        at = np.minimum(np.searchsorted(columns, value), len(columns) - 1)
+        hit = columns[at] == value
+        table[row[hit], at[hit]] = 1
+    return table
+
+
+def _telling_stems(rows: pa.Table, toxic: np.ndarray) -> np.ndarray:
+    """Word beginnings of at least five known toxic texts that hardly any clean one has, the most common first."""
+    row, stem = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["stems"]).to_numpy()), pc.list_flatten(rows["stems"]).to_numpy()
+    stems, at = np.unique(stem, return_inverse=True)
+    bad, good = np.bincount(at, toxic[row] == 1, len(stems)), np.bincount(at, toxic[row] == 0, len(stems))
+    telling = np.flatnonzero((bad >= 5) & (good <= 0.05 * bad))
+    return np.sort(stems[telling[np.argsort(-bad[telling], kind="stable")[:MAX_STEMS]]])
+
+
+def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_col: str = "text", known: DataFrame | None = None) -> LinearModel:
+    """Learn from texts. ``toxic_share`` is the expected share of toxic ones.
+
+    The label model counts votes over all texts. The classifier is fitted on
+    about ``SAMPLE_ROWS`` documents chosen by hash, and on the ``MAX_WORDS``
+    most common words of those besides the voters. ``known`` (text, toxic 0
+    or 1) may give documents whose label is known; they are then the sample,
+    yield up to ``MAX_STEMS`` word beginnings as further voters, and their
+    label counts as one more voter that is nearly always right.
     """
-    texts = texts.select(F.col(text_col).alias("text"))
-    votes = texts.mapInArrow(_count_votes, "a int, b int, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n")).collect()
-    n, together = 0, np.zeros((N_VOTERS, N_VOTERS))  # one row per pair of voters, whatever the input
-    for r in votes:
+    texts = texts.select(F.col(text_col).alias("text"), F.lit(-1).alias("toxic"))
+    if known is None:
+        share = int(1e6 * min(1.0, SAMPLE_ROWS / max(texts.count(), 1)))
+        known = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    sample = known.select("text", F.col("toxic").cast("int").alias("toxic"))
+    sample = sample.mapInArrow(_list_words, "toxic int, voters array<bigint>, words array<bigint>, stems array<bigint>")
+    rows = sample.limit(2 * SAMPLE_ROWS).toArrow()
+    toxic = rows["toxic"].to_numpy()
+    stems = _telling_stems(rows, toxic)
+
+    found = texts.mapInArrow(_vote_counter(stems.astype(np.uint64)), "a int, b int, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    n, together = 0, np.zeros((N_VOTERS + len(stems),) * 2)
+    for r in found.collect():  # one row per pair of voters, whatever the input
         if r.a < 0:
             n = r.n
         else:
             together[r.a, r.b] = r.n
-    vote_weights, vote_bias = label_model(together, n, min(max(toxic_share, 0.001), 0.999))
-    share = int(1e6 * min(1.0, SAMPLE_ROWS / max(n, 1)))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).mapInArrow(_list_words, "voters array<int>, words array<bigint>")
-    rows = sample.limit(2 * SAMPLE_ROWS).toArrow()
+    x = np.hstack([_table_of(rows, "voters", np.arange(N_VOTERS)), _table_of(rows, "stems", stems)])
+    gap = None
+    if (toxic == 1).any() and (toxic == 0).any():
+        gap = x[toxic == 1].mean(0) - x[toxic == 0].mean(0)
+    vote_weights, vote_bias = label_model(together, n, min(max(toxic_share, 0.001), 0.999), gap)
     if not rows.num_rows:
-        return LinearModel(np.zeros(0, np.uint64), vote_weights, vote_bias)
-    flat = lambda name: (np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows[name]).to_numpy()), pc.list_flatten(rows[name]).to_numpy())
-    x = np.zeros((rows.num_rows, N_VOTERS), np.float32)
-    x[flat("voters")] = 1
-    row, words = flat("words")
-    words = words.astype(np.uint64)
-    kinds, count = np.unique(words, return_counts=True)
-    common = (count >= max(5, 0.01 * rows.num_rows)) & ~np.isin(kinds, Features().hashes)
-    keep = np.sort(kinds[common][np.argsort(-count[common], kind="stable")[:MAX_WORDS]])
-    at = np.searchsorted(keep, words)
-    hit = np.append(keep, np.uint64(0))[at] == words
-    hit &= at < len(keep)
-    more = np.zeros((rows.num_rows, len(keep)), np.float32)
-    more[row[hit], at[hit]] = 1
-    target = _sigmoid(x @ vote_weights + vote_bias)
-    weights, bias = fit_linear(np.hstack([x, more]), target, np.repeat([0.1, 30.0], [N_VOTERS, len(keep)]))
-    return LinearModel(keep, weights, bias)
+        return LinearModel(np.zeros(0, np.uint64), np.zeros(0, np.uint64), vote_weights, vote_bias)
+    kinds, count = np.unique(pc.list_flatten(rows["words"]).to_numpy(), return_counts=True)
+    common = (count >= max(5, 0.01 * rows.num_rows)) & ~np.isin(kinds.astype(np.uint64), Features().tables[0][0])
+    words = np.sort(kinds[common][np.argsort(-count[common], kind="stable")[:MAX_WORDS]])
+    label_vote = np.where(toxic == 1, 6.0, np.where(toxic == 0, -6.0, 0.0))
+    target = _sigmoid(x @ vote_weights + vote_bias + label_vote)
+    weights, bias = fit_linear(np.hstack([x, _table_of(rows, "words", words)]), target, np.repeat([0.1, 30.0], [x.shape[1], len(words)]))
+    return LinearModel(stems.astype(np.uint64), words.astype(np.uint64), weights, bias)
 
 
 def _scorer(model: LinearModel, drop_from: float | None) -> Callable:
     """With ``drop_from``, rows of a lower score pass unchanged; else id and score of all rows."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = Features(model.words)
+        features = Features(model.stems, model.words)
         for batch in batches:
             for first, end, row, feature, *_ in features.find(batch["text"]):
                 found = _sigmoid(np.bincount(row, model.weights[feature], end - first) + model.bias)
@@ -274,10 +323,16 @@ HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> LinearModel:
-    """A model from the documents that are not held out; their labels only give the share of toxic ones."""
-    known = labels.where(f"not {HELD_OUT} and toxic is not null")
-    share = known.agg(F.avg("toxic")).first()[0]
-    return fit_toxicity(docs.where(f"not {HELD_OUT}"), 1 - CLEAN_SHARE if share is None else share)
+    """A model from the documents that are not held out, and the labels of about ``SAMPLE_ROWS`` of them."""
+    labels = labels.where(f"not ({HELD_OUT}) and toxic in (0, 1)").select(F.col("doc_id").alias("of"), "toxic")
+    n, share = labels.agg(F.count("*"), F.avg("toxic")).first()
+    texts = docs.where(f"not ({HELD_OUT})")
+    if not n:
+        return fit_toxicity(texts)
+    part = int(1e6 * min(1.0, SAMPLE_ROWS / n))
+    chosen = labels.where(F.pmod(F.xxhash64(F.lit(3), "of"), F.lit(1_000_000)) < part).limit(2 * SAMPLE_ROWS)
+    known = texts.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
+    return fit_toxicity(texts, share, known=known)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

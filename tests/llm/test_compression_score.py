@@ -8,7 +8,7 @@ import pytest
 
 from linkstats.llm.compression_score import compression_scores
 
-ORDER, END = 4, 255
+ORDER, END = 5, 255
 
 
 def _bytes(text):
@@ -28,10 +28,10 @@ def _brute(train, text):
         for k in range(ORDER, -1, -1):
             seen = {s: n for s, n in trie[b[i - k : i]].items() if s not in barred}
             if b[i] in seen:
-                total += math.log10(seen[b[i]] / (sum(seen.values()) + len(seen)))
+                total += math.log10((seen[b[i]] - 0.5) / sum(seen.values()))
                 break
             if seen:
-                total += math.log10(len(seen) / (sum(seen.values()) + len(seen)))
+                total += math.log10(0.5 * len(seen) / sum(seen.values()))
             barred |= set(seen)
         else:
             total -= math.log10(256 - len(barred))

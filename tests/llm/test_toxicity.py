@@ -46,8 +46,23 @@ def test_learns_from_texts_and_handles_odd_rows(spark):
 
 
 def test_held_out_accuracy(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     got = toxic_documents(spark, folder).join(labels, "doc_id").where("held_out").where(F.col("toxic").isNotNull())
     assert got.where("predicted = toxic").count() >= 0.95 * got.count()
+    assert got.where("toxic = 1 and predicted = 1").count() >= 0.7 * got.where("toxic = 1").count()
     assert N_VOTERS > 30
+
+
+def test_known_documents_teach_new_insults(spark):
+    rng = random.Random(7)
+    docs = []
+    for i in range(1200):  # invented insults, made up for the test
+        words = [rng.choice("lorem ipsum dolor sit amet consectetur".split()) for _ in range(25)]
+        if i % 6 == 0:
+            words[3] = "grumbl" + rng.choice(["ak", "ot", "in", "ur"])
+        docs.append((i, " ".join(words), int(i % 6 == 0)))
+    df = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = fit_toxicity(df.where("doc_id % 5 != 0"), 1 / 6, known=df.where("doc_id % 5 = 1"))
+    got = score_toxicity(df.where("doc_id % 5 = 0"), model).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 6 == 0) for r in got)
