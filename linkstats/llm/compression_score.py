@@ -186,6 +186,13 @@ def _lookup(answers: pa.Table, kind: int, dtype: type) -> tuple[np.ndarray, np.n
     return keys[order], np.frombuffer(b"".join(v for _, v in rows), dtype)[order]
 
 
+def _values(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The value of each asked key. Looking them up in order keeps memory access local."""
+    order, found = np.argsort(asked), np.empty(len(asked), values.dtype)
+    found[order] = values[np.searchsorted(keys, asked[order])]
+    return found
+
+
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     grams, cost = _lookup(answers, _GRAM, np.float32)
     words, seen = _lookup(answers, _WORD, np.uint32)
@@ -194,9 +201,9 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         for first, end, data, offsets in text_slices(batch["text"]):
             data, n = lower(data), end - first
             gram, row = byte_strings(data, offsets)
-            score = np.bincount(row, cost[np.searchsorted(grams, gram)], n)
+            score = np.bincount(row, _values(grams, cost, gram), n)
             starts, ends, first_word = word_spans(data, offsets)
-            count = seen[np.searchsorted(words, word_hashes(data, starts, ends))] if len(starts) else np.zeros(0)
+            count = _values(words, seen, word_hashes(data, starts, ends)) if len(starts) else np.zeros(0)
             row = np.repeat(np.arange(n), np.diff(first_word))
             found.append(pa.table({
                 "id": batch["id"].slice(first, n), "learn": batch["learn"].slice(first, n), "n_words": np.diff(first_word).astype(np.int64),

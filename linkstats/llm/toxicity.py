@@ -234,12 +234,17 @@ def _table_of(rows: pa.Table, name: str, columns: np.ndarray) -> np.ndarray:
 
 
 def _telling_stems(rows: pa.Table, toxic: np.ndarray) -> np.ndarray:
-    """Word beginnings of at least five known toxic texts that hardly any clean one has, the most common first."""
+    """Word beginnings that hardly any clean text has, chosen to cover the known toxic texts on which no voter fires."""
     row, stem = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["stems"]).to_numpy()), pc.list_flatten(rows["stems"]).to_numpy()
     stems, at = np.unique(stem, return_inverse=True)
     bad, good = np.bincount(at, toxic[row] == 1, len(stems)), np.bincount(at, toxic[row] == 0, len(stems))
-    telling = np.flatnonzero((bad >= 5) & (good <= 0.05 * bad))
-    return np.sort(stems[telling[np.argsort(-bad[telling], kind="stable")[:MAX_STEMS]]])
+    stems = stems[(bad >= 5) & (good <= 0.05 * bad)]
+    held, chosen = _table_of(rows, "stems", stems), []
+    held[(toxic != 1) | (pc.list_value_length(rows["voters"]).to_numpy() > 0)] = 0
+    while len(stems) and len(chosen) < MAX_STEMS and (gain := held.sum(0)).max() >= 3:
+        chosen.append(int(np.argmax(gain)))
+        held[held[:, chosen[-1]] > 0] = 0
+    return np.sort(stems[chosen])
 
 
 def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_col: str = "text", known: DataFrame | None = None) -> LinearModel:
