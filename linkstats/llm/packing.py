@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 
 from linkstats.llm.text_arrays import text_slices, word_hashes, word_spans
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 MEMO_WORDS = 2_000_000
+ENCODED_WORDS = 2_000
 
 
 class WordEncoder:
@@ -49,14 +50,19 @@ class WordEncoder:
         self.flat = np.array([self.end_id], np.uint32)
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        ids = self._ids([data[a:b].tobytes().decode() for a, b in zip(starts, ends, strict=True)])
-        sizes = np.array([len(i) for i in ids], np.int64)
+        found, counts = [], []
+        for at in range(0, len(starts), ENCODED_WORDS):  # the tokenizer's results take far more memory than the ids
+            part = slice(at, at + ENCODED_WORDS)
+            ids = self._ids([data[a:b].tobytes().decode() for a, b in zip(starts[part], ends[part], strict=True)])
+            counts.append(np.array([len(i) for i in ids], np.int64))
+            found.append(np.fromiter((i for x in ids for i in x), np.uint32, counts[-1].sum()))
+        sizes = np.concatenate(counts)
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
-        self.place = np.insert(self.place, at, len(self.size) + np.arange(len(ids)))
+        self.place = np.insert(self.place, at, len(self.size) + np.arange(len(sizes)))
         self.start = np.concatenate([self.start, len(self.flat) + np.cumsum(sizes) - sizes])
         self.size = np.concatenate([self.size, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum())])
+        self.flat = np.concatenate([self.flat, *found])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by the end id, and the number of ids of each text."""
@@ -117,9 +123,11 @@ def word_encoder(definition: str, end_id: int) -> WordEncoder:
 
 def _packer(definition: str, end_id: int, length: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         encoder, rows, found = word_encoder(definition, end_id), [], []
         for batch in batches:
-            rows.append(batch.select(["id", "rank"]))
+            # a selection would keep the texts in memory, which share a buffer with the other columns
+            rows.append(batch.select(["id", "rank"]).take(pa.array(np.arange(len(batch)))))
             found.append(encoder.encode(batch["text"]))
         if not rows:
             return
@@ -170,7 +178,7 @@ def pack_documents(
 
     Null texts are empty: a piece of the end id alone. Repeated rows are
     packed once each; ids may be null; other columns are ignored. A group
-    holds about 16 MB of text, so its memory does not grow with the table.
+    holds about 8 MB of text, so its memory does not grow with the table.
     """
     definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
     groups = int((docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // GROUP_BYTES) + 1
