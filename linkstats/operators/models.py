@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstats.functions import urls
@@ -80,13 +80,42 @@ def hashed_features(tokens: DataFrame) -> DataFrame:
     return reps.groupBy("key").agg(F.collect_list("b").alias("terms"))
 
 
-def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
+def profile_words(profiles: DataFrame) -> DataFrame:
+    """(key, token) for the words of each site's own text."""
+    return profiles.select("key", F.explode(_words(F.col("text"), "t:")).alias("token"))
+
+
+def _endings(host, prefix: str):
+    """The last two to five letters of each part of a host name."""
+    parts = F.split(F.lower(host), r"\.")
+    return F.flatten(F.transform(parts, lambda p: F.array(*[F.concat(F.lit(f"{prefix}{n}:"), F.right(p, F.lit(n))) for n in range(2, 6)])))
+
+
+def host_endings(profiles: DataFrame) -> DataFrame:
+    """(key, token) for how the parts of each site's host name end."""
+    return profiles.select("key", F.explode(_endings(F.col("website"), "e")).alias("token"))
+
+
+def linking_site_labels(profiles: DataFrame, label_col: str, usable: Column) -> DataFrame:
+    """(key, token) for the ``label_col`` of the other sites linking to each
+    site, where the linking site is ``usable``, and for how its name ends."""
+    links = profiles.select("key", F.explode(F.array_distinct("linked_from")).alias("from"))
+    ends = links.select("key", F.explode(_endings(F.col("from"), "l")).alias("token"))
+    known = profiles.where(usable & F.col(label_col).isNotNull()).select(
+        F.lower("website").alias("_site"), F.col("key").alias("_of"), F.concat(F.lit("n:"), F.col(label_col)).alias("token")
+    )
+    named = links.join(known, (F.lower("from") == F.col("_site")) & (F.col("key") != F.col("_of")))
+    return ends.unionByName(named.select("key", "token"))
+
+
+def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str, held: Column | None = None) -> DataFrame:
     """Train on rows with a label (all but the held-out share) and predict a
     label for every row of ``labels``.
 
     ``features`` holds key and terms; ``labels`` holds key, ``label_col``
     (NULL when unknown) and any other columns, which pass through. Adds
     predicted, confidence and split ('train', 'holdout' or 'unlabeled').
+    ``held`` says which rows to hold out, by default a share chosen by hash.
     The joined training table is checkpointed once, so the passes of the
     fit read it instead of recomputing the features.
     """
@@ -94,14 +123,17 @@ def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str) -> D
     data = labels.join(features, "key", "left").withColumn(
         "terms", F.coalesce(F.col("terms"), F.array().cast("array<string>"))
     )
-    held = F.pmod(F.xxhash64(F.col("key"), F.lit("holdout")), F.lit(HOLDOUT_EVERY)) == 0
+    if held is None:
+        held = F.pmod(F.xxhash64(F.col("key"), F.lit("holdout")), F.lit(HOLDOUT_EVERY)) == 0
     split = F.when(F.col(label_col).isNull(), "unlabeled").when(held, "holdout").otherwise("train")
     checkpoint_root(data.sparkSession)
     data = data.withColumn("split", split).checkpoint(eager=True)
     train = data.where(F.col("split") == "train")
-    if train.select(label_col).distinct().limit(2).count() < 2:
+    known = train.select(label_col).distinct().limit(2).collect()
+    if len(known) < 2:
+        only = F.lit(known[0][0] if known else None).cast("string")
         return data.select(
-            *keep, F.col(label_col).alias("predicted"), F.lit(None).cast("double").alias("confidence"), "split"
+            *keep, only.alias("predicted"), F.lit(None).cast("double").alias("confidence"), "split"
         )
     indexer = StringIndexer(inputCol=label_col, outputCol="y", handleInvalid="skip")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES)

@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 from linkstats.sources.workspace import checkpoint_root
 
 
-def numbered_in_order(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def numbered_in_order(df: DataFrame, order: list[Column], name: str = "rank", within: str | None = None) -> DataFrame:
     """Add a 1-based row number in the global ``order`` (ties by the given
-    columns only), without an unpartitioned window.
+    columns only), without an unpartitioned window. With ``within``, each
+    value of that column, which may not be NULL, has numbers of its own.
 
     The rows are range-partitioned and sorted, then checkpointed so the
     partitions are fixed; each partition numbers its own rows and adds the
-    row counts of the partitions before it (one small row per partition,
-    broadcast). The checkpoint goes to the session's checkpoint folder.
+    row counts of the partitions before it (one small row per partition and
+    group, broadcast). The checkpoint goes to the session's checkpoint folder.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    fixed = df.orderBy(*order).checkpoint(eager=True)
+    group = [within] if within else []
+    fixed = df.orderBy(*group, *order).checkpoint(eager=True)
     with_pid = fixed.withColumn("_pid", F.spark_partition_id())
-    sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    local = Window.partitionBy("_pid").orderBy(*order)
+    sizes = with_pid.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    local = Window.partitionBy("_pid", *group).orderBy(*order)
     numbered = with_pid.withColumn("_local", F.row_number().over(local))
-    out = numbered.join(F.broadcast(offsets), "_pid").withColumn(
+    out = numbered.join(F.broadcast(offsets), ["_pid", *group]).withColumn(
         name, (F.col("_before") + F.col("_local")).cast("int")
     )
     return out.drop("_pid", "_local", "_before")

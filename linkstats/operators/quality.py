@@ -225,8 +225,10 @@ def cross_crawl_repeat_pages(locators: DataFrame, catalog: DataFrame) -> DataFra
     return g.where(F.col("n_crawls") >= 2)
 
 
-def latest_capture_per_url(index_rows: DataFrame, crawls: DataFrame) -> DataFrame:
-    """The newest capture of each page URL among the chosen crawls."""
+def latest_capture_per_url(index_rows: DataFrame, crawls: DataFrame, also: list[str] | None = None) -> DataFrame:
+    """The newest capture of each page URL among the chosen crawls, with the
+    columns ``also`` besides its place and time."""
+    kept = ["crawl_id", "seq", "filename", "offset", "length", "capture_time", *(also or [])]
     r = index_rows.where(F.col("ok") & F.col("url").isNotNull()).join(
         F.broadcast(crawls.select("crawl_id", "crawl_pos")), "crawl_id"
     )
@@ -237,9 +239,9 @@ def latest_capture_per_url(index_rows: DataFrame, crawls: DataFrame) -> DataFram
         F.col("seq").alias("d"),
     )
     g = r.groupBy("url").agg(
-        F.min_by(F.struct("crawl_id", "seq", "filename", "offset", "length", "capture_time"), order).alias("m")
+        F.min_by(F.struct(*kept), order).alias("m")
     )
-    return g.select("url", *[F.col(f"m.{c}").alias(c) for c in ("crawl_id", "seq", "filename", "offset", "length", "capture_time")])
+    return g.select("url", *[F.col(f"m.{c}").alias(c) for c in kept])
 
 
 # Rows per block when finding each shingle's previous occurrence: the

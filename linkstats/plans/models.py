@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkstats.operators import enrich as E
 from linkstats.operators import models as M
-from linkstats.plans.common import tables
+from linkstats.plans.common import out_folder, tables
 from linkstats.plans.links import website_link_counts
 from linkstats.plans.reports import host_link_edges
 
@@ -60,3 +60,28 @@ def website_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(M.linking_site_tokens(edges, source_country))
     )
     return M.fit_and_predict(M.hashed_features(tokens), labels, "country").drop("key")
+
+
+def website_model_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well category and country can be predicted for sites whose labels
+    the models have not seen: every fifth site id, with both predictions.
+
+    The category is learned from the words of the site's text, the country
+    from how its host name ends and from the sites linking to it. Each model's
+    accuracy is written to ``<out>/accuracy``, next to that of the most common
+    label.
+    """
+    out = out_folder(spark, out_dir, "website-models")
+    sites = tables(spark, data_dir).site_profiles.withColumn("key", F.col("site_id").cast("string"))
+    held = F.col("site_id") % 5 == 0
+    tokens = {
+        "category": M.profile_words(sites),
+        "country": M.host_endings(sites).unionByName(M.linking_site_labels(sites, "country", ~held)),
+    }
+    result = sites.where(held).select("site_id", "category", "country")
+    for label, words in tokens.items():
+        found = M.fit_and_predict(M.hashed_features(words), sites.select("key", "site_id", label), label, held)
+        accuracy = M.holdout_accuracy(found, label).select(F.lit(label).alias("label"), "*")
+        accuracy.write.mode("append").parquet(f"{out}/accuracy")
+        result = result.join(found.select("site_id", F.col("predicted").alias(f"predicted_{label}")), "site_id")
+    return result

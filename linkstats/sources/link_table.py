@@ -42,6 +42,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 COMMIT_SCHEMA = "batch string, at bigint, paths array<string>, notes array<string>"
 
 
@@ -52,11 +57,12 @@ class LinkTable:
     the folders with its rows, and notes of the job that wrote it. The
     latest record of a batch id counts, so writing an id again replaces
     that batch. Data without a record is left over from a stopped write and
-    is never read.
+    is never read. A ``schema`` with further columns than ``link`` may be given.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType = LINK_SCHEMA):
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
 
     def committed(self) -> dict[str, Row]:
@@ -68,9 +74,15 @@ class LinkTable:
 
     def commit(self, batch_id: str, paths: list[str], notes: list[str] | None = None) -> None:
         """Record that ``paths`` hold the rows of a batch."""
-        if not _BATCH_ID.match(batch_id):
-            raise ValueError(f"invalid batch id {batch_id!r}")
-        record = self.spark.createDataFrame([(batch_id, time.time_ns(), paths, notes or [])], COMMIT_SCHEMA)
+        self._commit([(batch_id, paths, notes or [])])
+
+    def _commit(self, batches: list[tuple[str, list[str], list[str]]]) -> None:
+        """Record several batches in one file, so that all of them count at once."""
+        for batch_id, *_ in batches:
+            if not _BATCH_ID.match(batch_id):
+                raise ValueError(f"invalid batch id {batch_id!r}")
+        at = time.time_ns()
+        record = self.spark.createDataFrame([(b, at, paths, notes) for b, paths, notes in batches], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
 
     def create(self, stored: str | None = None) -> "LinkTable":
@@ -95,6 +107,30 @@ class LinkTable:
         self.commit(batch_id, [path])
         return batch_id
 
+    def compact(self, target_bytes: int = 128 << 20) -> DataFrame:
+        """Rewrite the table into files of about ``target_bytes`` and return it.
+
+        The new files replace the old ones in one commit: readers see the table
+        before or after it, and a stop before it changes nothing. Batches keep
+        their ids, so a resumed job still skips them, but their rows can no
+        longer be read alone. Old files stay for readers that still use them.
+        Run one compaction at a time.
+        """
+        old = {b: r for b, r in self.committed().items() if r.paths}
+        if not old:
+            return self.scan()
+        rows, size = self.scan(), sum(_stored_bytes(self.spark, p) for r in old.values() for p in r.paths)
+        while True:  # many small files take more bytes than large ones, so the first size may be too high
+            files = max(1, round(size / target_bytes))
+            name = f"compacted-{uuid.uuid4().hex}"
+            path = f"{self.root}/data/{name}"
+            rows.repartition(files).write.parquet(path)
+            rows, size = self._read([path]), _stored_bytes(self.spark, path)
+            if files == 1 or size >= files * target_bytes / 2:
+                break
+        self._commit([(name, [path], []), *((b, [], list(r.notes or [])) for b, r in old.items())])
+        return self.scan()
+
     def scan(self, prefix: str = "") -> DataFrame:
         """All committed rows, repeats kept, of the batches whose id starts with ``prefix``."""
         return self._read([p for b, r in self.committed().items() if b.startswith(prefix) for p in r.paths])
@@ -105,8 +141,9 @@ class LinkTable:
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], LINK_SCHEMA)
-        return self.spark.read.schema(LINK_SCHEMA).parquet(*paths).where(F.col("link").isNotNull())
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows.select(*self.schema.names).where(F.col("link").isNotNull())
 
 
 def link_table_scan(links: DataFrame) -> DataFrame:

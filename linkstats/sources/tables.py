@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -46,6 +47,23 @@ SCHEMAS: dict[str, StructType] = {
     ),
     # The link table: one external link occurrence per row.
     "external_links": StructType([StructField("link", StringType(), True)]),
+    # Dated appends of links; a retried one is there again under the next attempt.
+    "link_batches": _schema(
+        ("batch_id", LongType()),
+        ("attempt", IntegerType()),
+        ("pos", IntegerType()),
+        ("appended_at", TimestampType()),
+        ("link", StringType()),
+    ),
+    # Websites with the words of their home page, the sites linking to them, and known labels.
+    "site_profiles": _schema(
+        ("site_id", LongType()),
+        ("website", StringType()),
+        ("text", StringType()),
+        ("linked_from", ArrayType(StringType())),
+        ("category", StringType()),
+        ("country", StringType()),
+    ),
     # Host name to IPv4 answers, in answer order.
     "host_ips": _schema(("host", StringType()), ("pos", IntegerType()), ("ip", StringType())),
     # Network registry: CIDR block to registering country.
