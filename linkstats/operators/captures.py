@@ -11,6 +11,7 @@ from linkstats.functions.index_lines import with_parsed_line
 from linkstats.sources.catalog import capture_index_scan, recent_crawls
 
 LOCATOR_COLUMNS = ["crawl_id", "seq", "url", "filename", "offset", "length"]
+LIMIT_PARTS = 256
 
 
 def capture_locators(scanned: DataFrame) -> DataFrame:
@@ -55,16 +56,18 @@ def capture_domain_filter(locators: DataFrame, domain: str = "com") -> DataFrame
 def captures_per_crawl_limit(captures: DataFrame, limit: int | None = None, order_by: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Keep at most ``limit`` captures per crawl, lowest ``order_by`` first.
 
-    ``None`` and 0 mean no cap. Spark plans the per-crawl cap as a
-    window-group limit that keeps only the top rows per task before the
-    shuffle when ``limit`` is below the optimizer's threshold.
+    ``None`` and 0 mean no cap. Each crawl is dealt into ``LIMIT_PARTS``
+    parts that are cut to ``limit`` rows first, so no task sorts a whole crawl.
     """
     if limit is None or limit == 0:
         return captures
     if limit < 0:
         raise ValueError("limit must be >= 0")
-    w = Window.partitionBy("crawl_id").orderBy(*order_by)
-    return captures.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
+    kept = captures.withColumn("_part", F.pmod(F.xxhash64(*order_by), F.lit(LIMIT_PARTS)))
+    for group in (["crawl_id", "_part"], ["crawl_id"]):
+        w = Window.partitionBy(*group).orderBy(*order_by)
+        kept = kept.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
+    return kept.drop("_part")
 
 
 def crawl_union(scanned: DataFrame, crawls: DataFrame) -> DataFrame:
