@@ -20,6 +20,7 @@ from linkstats.functions.dates import age_in_years, as_of_literal
 log = logging.getLogger(__name__)
 
 STEPS = ("country", "category", "age")
+SUFFIX_PARTS = 16
 
 
 # --- addresses -------------------------------------------------------------
@@ -159,7 +160,11 @@ def matched_domain(websites: DataFrame, domains: DataFrame, keep: list[str]) ->
     cand = websites.select(
         "website", F.posexplode(urls.dot_suffixes(F.lower("website"))).alias("_rank", "_cand")
     )
-    hits = cand.join(domains, cand["_cand"] == domains["domain_key"], "inner")
+    # most websites share a few suffixes, so each is dealt over SUFFIX_PARTS keys; only suffixes in use are copied to all
+    cand = cand.withColumn("_part", F.pmod(F.xxhash64("website"), F.lit(SUFFIX_PARTS)))
+    used = domains.join(cand.select(F.col("_cand").alias("domain_key")).distinct(), "domain_key", "left_semi")
+    used = used.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(SUFFIX_PARTS - 1))))
+    hits = cand.join(used, (F.col("_cand") == F.col("domain_key")) & (F.col("_part") == F.col("_of")))
     best = hits.groupBy("website").agg(
         F.min_by(F.struct("domain_key", *keep), "_rank").alias("_m")
     )
