@@ -1,7 +1,7 @@
 """Toxicity scores learned from many weak voters.
 
-Each voter looks for one family of abusive words, one pattern, or one word
-beginning that known toxic documents share. A generative label model estimates
+Each voter looks for one family of abusive words, one pattern, or one word or
+word beginning that tells known toxic documents from clean ones. A generative label model estimates
 how often each voter fires on toxic and on clean texts, finds voters that
 repeat each other, and gives documents a probability of being toxic. A linear
 classifier over words and voters learns from those probabilities and scores all
@@ -73,8 +73,8 @@ PATTERN_VOTERS = (
 CLEAN_SHARE = 0.9
 SAMPLE_ROWS = 8_000
 MAX_WORDS = 800
-MAX_STEMS = 24
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(4, 11)
+CLEAN_COST = 3
 
 _FAMILIES = [line.split() for line in WORD_VOTERS.strip().splitlines()]
 N_VOTERS = len(_FAMILIES) + len(PATTERN_VOTERS)
@@ -87,7 +87,7 @@ def _hash_words(words: list[str]) -> np.ndarray:
 
 @dataclass
 class LinearModel:
-    """Weights by feature: the voters, word beginnings in ``stems``, and words in ``words`` (hashes)."""
+    """Weights by feature: the voters, words and beginnings in ``stems``, and words in ``words`` (hashes)."""
 
     stems: np.ndarray
     words: np.ndarray
@@ -110,24 +110,27 @@ class Features:
         return np.array(hashes, np.uint64), np.array([table[h] for h in hashes], np.int64)
 
     def find(self, texts: pa.Array) -> Iterator[tuple]:
-        """Per run of rows: first row, end row, distinct (row, feature) pairs, rows of words, words, and their beginnings."""
+        """Per run of rows: first row, end row, distinct (row, feature) pairs, (row, word) pairs, and those of words and beginnings."""
         for first, end, data, offsets in text_slices(texts):
             data = lower(data)
             starts, ends, first_word = word_spans(data, offsets, NOT_LETTERS)
             words = word_hashes(data, starts, ends)
-            begun = [word_hashes(data, starts, np.minimum(ends, starts + n)) for n in STEM_BYTES]
             row = np.repeat(np.arange(end - first), np.diff(first_word))
+            longer = [np.flatnonzero(ends - starts > n) for n in STEM_BYTES]
+            at = np.concatenate(longer)
+            begun = word_hashes(data, starts[at], starts[at] + np.repeat(STEM_BYTES, [len(x) for x in longer]))
+            stem_row, begun = np.concatenate([row, row[at]]), np.concatenate([words, begun])
             low = pa.LargeStringArray.from_buffers(end - first, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes()))
             pairs = []
-            for found, (hashes, feature) in ((words, self.tables[0]), *((x, self.tables[1]) for x in begun)):
+            for of, found, (hashes, feature) in ((row, words, self.tables[0]), (stem_row, begun, self.tables[1])):
                 at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
                 hit = hashes[at] == found
-                pairs.append((row[hit] << 32) | feature[at[hit]])
+                pairs.append((of[hit] << 32) | feature[at[hit]])
             for k, pattern in enumerate(PATTERN_VOTERS):
                 matched = np.flatnonzero(np.asarray(pc.match_substring_regex(low, pattern)))
                 pairs.append((matched << 32) | (len(_FAMILIES) + k))
             pairs = np.unique(np.concatenate(pairs))
-            yield first, end, pairs >> 32, pairs & 0xFFFFFFFF, row, words, begun
+            yield first, end, pairs >> 32, pairs & 0xFFFFFFFF, (row, words), (stem_row, begun)
 
 
 def _vote_counter(stems: np.ndarray) -> Callable:
@@ -209,17 +212,21 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[
     return weights[:-1], float(weights[-1])
 
 
+def _lists(row: np.ndarray, value: np.ndarray, n_rows: int) -> pa.Array:
+    """The distinct values of each row as a list column."""
+    order = np.lexsort((value, row))
+    row, value = row[order], value[order].astype(np.int64)
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[new], np.arange(n_rows + 1)).astype(np.int32)), pa.array(value[new]))
+
+
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     features = Features()
     for batch in batches:
-        for first, end, row, feature, word_row, words, begun in features.find(batch["text"]):
-            cut = np.searchsorted(word_row, np.arange(end - first + 1))
-            for i in range(end - first):
-                own = slice(cut[i], cut[i + 1])
-                columns = [feature[row == i], np.unique(words[own]).astype(np.int64), np.unique(np.concatenate([x[own] for x in begun])).astype(np.int64)]
-                yield pa.RecordBatch.from_pydict(
-                    {"toxic": batch["toxic"].slice(first + i, 1)} | {k: pa.array([c], pa.list_(pa.int64())) for k, c in zip(("voters", "words", "stems"), columns, strict=True)}
-                )
+        for first, end, row, feature, words, stems in features.find(batch["text"]):
+            lists = [_lists(*pairs, end - first) for pairs in ((row, feature), words, stems)]
+            yield pa.RecordBatch.from_arrays([batch["toxic"].slice(first, end - first), *lists], ["toxic", "voters", "words", "stems"])
 
 
 def _table_of(rows: pa.Table, name: str, columns: np.ndarray) -> np.ndarray:
@@ -233,18 +240,52 @@ def _table_of(rows: pa.Table, name: str, columns: np.ndarray) -> np.ndarray:
     return table
 
 
+def _evidence(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
+    """How surely what fires on so many toxic and clean texts prefers toxic ones: chance does so with probability below exp(-evidence)."""
+    n = np.maximum(bad + good, 1)
+    found = bad * np.log(np.maximum(bad, 1) / n / share) + good * np.log(np.maximum(good, 1) / n / (1 - share))
+    return np.where(bad > share * n, found, 0.0)
+
+
 def _telling_stems(rows: pa.Table, toxic: np.ndarray) -> np.ndarray:
-    """Word beginnings that hardly any clean text has, chosen to cover the known toxic texts on which no voter fires."""
-    row, stem = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["stems"]).to_numpy()), pc.list_flatten(rows["stems"]).to_numpy()
-    stems, at = np.unique(stem, return_inverse=True)
-    bad, good = np.bincount(at, toxic[row] == 1, len(stems)), np.bincount(at, toxic[row] == 0, len(stems))
-    stems = stems[(bad >= 5) & (good <= 0.05 * bad)]
-    held, chosen = _table_of(rows, "stems", stems), []
-    held[(toxic != 1) | (pc.list_value_length(rows["voters"]).to_numpy() > 0)] = 0
-    while len(stems) and len(chosen) < MAX_STEMS and (gain := held.sum(0)).max() >= 3:
+    """Words and word beginnings that tell known toxic texts from clean ones where no other voter does.
+
+    Those count whose evidence is more than the best of so many candidates has
+    by chance. They are taken by how many more toxic texts each one adds, less
+    ``CLEAN_COST`` for a clean one, as long as that is a gain.
+    """
+    bad, good = toxic == 1, toxic == 0
+    if not bad.any() or not good.any():
+        return np.zeros(0, np.int64)
+    stem = pc.list_flatten(rows["stems"]).to_numpy()
+    row = np.repeat(np.arange(rows.num_rows, dtype=np.int32), pc.list_value_length(rows["stems"]).to_numpy())
+    stems, count = np.unique(stem[bad[row]], return_counts=True)
+    enough = np.log(len(stems) + 1) + 2
+    votes = _table_of(rows, "voters", np.arange(N_VOTERS))
+    telling = _evidence(votes[bad].sum(0), votes[good].sum(0), bad.sum() / (bad | good).sum()) > enough
+    left = (bad | good) & ~votes[:, telling].any(1)
+    stems = stems[count >= 3]
+    if not len(stems) or not (left & bad).any():
+        return np.zeros(0, np.int64)
+
+    def counts() -> tuple[np.ndarray, np.ndarray]:
+        return np.bincount(at[bad[row]], minlength=len(stems)), np.bincount(at[good[row]], minlength=len(stems))
+
+    at = np.minimum(np.searchsorted(stems, stem), len(stems) - 1)
+    keep, chosen = (stems[at] == stem) & left[row], []
+    row, at = row[keep], at[keep]
+    sure = _evidence(*counts(), min((left & bad).sum() / left.sum(), 0.999)) > enough
+    keep = sure[at]
+    row, at = row[keep], at[keep]
+    while True:
+        more, clean = counts()
+        gain = more - CLEAN_COST * clean
+        if gain.max() <= 0:
+            return np.sort(stems[chosen])
         chosen.append(int(np.argmax(gain)))
-        held[held[:, chosen[-1]] > 0] = 0
-    return np.sort(stems[chosen])
+        left[row[at == chosen[-1]]] = False
+        keep = left[row]
+        row, at = row[keep], at[keep]
 
 
 def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_col: str = "text", known: DataFrame | None = None) -> LinearModel:
@@ -254,8 +295,8 @@ def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_co
     about ``SAMPLE_ROWS`` documents chosen by hash, and on the ``MAX_WORDS``
     most common words of those besides the voters. ``known`` (text, toxic 0
     or 1) may give documents whose label is known; they are then the sample,
-    yield up to ``MAX_STEMS`` word beginnings as further voters, and their
-    label counts as one more voter that is nearly always right.
+    yield words and word beginnings as further voters, and their label counts
+    as one more voter that is nearly always right.
     """
     texts = texts.select(F.col(text_col).alias("text"), F.lit(-1).alias("toxic"))
     if known is None:

@@ -50,8 +50,8 @@ def test_held_out_accuracy(spark):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     got = toxic_documents(spark, folder).join(labels, "doc_id").where("held_out").where(F.col("toxic").isNotNull())
     assert got.where("predicted = toxic").count() >= 0.95 * got.count()
-    # About a third of the toxic labels are on texts in which no word tells them from clean ones.
-    assert got.where("toxic = 1 and predicted = 1").count() >= 0.55 * got.where("toxic = 1").count()
+    assert got.where("toxic = 1 and predicted = 1").count() >= 0.8 * got.where("toxic = 1").count()
+    assert got.where("toxic = 0 and predicted = 1").count() <= 0.01 * got.where("toxic = 0").count()
     assert N_VOTERS > 30
 
 
@@ -67,3 +67,18 @@ def test_known_documents_teach_new_insults(spark):
     model = fit_toxicity(df.where("doc_id % 5 != 0"), 1 / 6, known=df.where("doc_id % 5 = 1"))
     got = score_toxicity(df.where("doc_id % 5 = 0"), model).collect()
     assert all((r.score >= 0.5) == (r.doc_id % 6 == 0) for r in got)
+
+
+def test_learns_many_rare_insults_that_begin_like_clean_words(spark):
+    rng = random.Random(8)
+    begin = [a + b + "rumb" for a in "bcdfgh" for b in "aeiou"]
+    docs = []
+    for i in range(6000):  # invented insults, made up for the test
+        words = [rng.choice("lorem ipsum dolor sit amet".split()) for _ in range(20)] + [rng.choice(begin) + "les"]
+        if i % 6 == 0:
+            words[3] = rng.choice(begin) + "ox" + rng.choice(["", "ak", "ot", "in"])
+        docs.append((i, " ".join(words), int(i % 6 == 0)))
+    df = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = fit_toxicity(df.where("doc_id % 5 != 0"), 1 / 6, known=df.where("doc_id % 5 != 0"))
+    got = score_toxicity(df.where("doc_id % 5 = 0"), model).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 6 == 0) for r in got)
