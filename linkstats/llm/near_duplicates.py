@@ -1,9 +1,10 @@
-"""Near-duplicate documents by ProbMinHash signatures over weighted shingles.
+"""Near-duplicate documents by ProbMinHash signatures over shingles.
 
-A document is the bag of its 5-word shingles; a shingle's weight is how often
-it occurs. Each shingle sends arrivals of a Poisson process, whose rate is its
-weight, to random signature slots, and a slot keeps the shingle that arrives
-first. Two signatures agree in a slot with the documents' probability Jaccard
+A document is the set of its 5-word shingles. All have equal weight, however
+often they occur, as links are defined on sets: a line repeated many times
+must not hide that the rest is the same. Each shingle sends arrivals of a
+Poisson process to random signature slots, and a slot keeps the shingle that
+arrives first. Two signatures agree in a slot with the sets' Jaccard
 similarity. Shingles whose next arrival is later than all slots stop early.
 Bands of slots give candidate groups, and exact shingle sets confirm links.
 """
@@ -30,24 +31,22 @@ _ID_MASK = np.uint64((1 << 44) - 1)
 
 
 def prob_minhash(row: np.ndarray, element: np.ndarray, n_rows: int, slots: int) -> np.ndarray:
-    """The shingle that reaches each slot first, for each row; repeats of an element add to its weight."""
-    key = np.sort((row.astype(np.uint64) << _ID_BITS) | (element >> np.uint64(20)))
-    at = np.flatnonzero(np.diff(key, prepend=~key[:1])) if len(key) else np.zeros(0, np.int64)
-    weight = np.diff(at, append=len(key)).astype(float)
-    row, element = (key[at] >> _ID_BITS).astype(np.int64), key[at] & _ID_MASK
-    time = np.zeros(len(at))
+    """The shingle that reaches each slot first, for each row; repeats of an element count once."""
+    key = np.unique((row.astype(np.uint64) << _ID_BITS) | (element >> np.uint64(20)))
+    row, element = (key >> _ID_BITS).astype(np.int64), key & _ID_MASK
+    time = np.zeros(len(key))
     first = np.full(n_rows * slots, np.inf)
     who = np.zeros(n_rows * slots, np.uint64)
     turn = 0
     while len(row):
         draw = mix(element + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weight
+        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53)
         slot = row * slots + (mix(draw) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
         who[slot[won]] = element[won]
         more = time < first.reshape(n_rows, slots).max(1)[row]
-        row, element, weight, time = row[more], element[more], weight[more], time[more]
+        row, element, time = row[more], element[more], time[more]
         turn += 1
     return who.reshape(n_rows, slots)
 

@@ -51,6 +51,17 @@ def test_classes_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in got)
 
 
+def test_copies_with_a_line_repeated(spark):
+    rng = random.Random(4)
+    docs = []
+    for _ in range(20):  # random words, made up for the test
+        text, line = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (104, 10))
+        docs += [text, f"{text} " + f"{line} " * 50]
+    docs = list(enumerate(docs))
+    got = near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == _brute_classes(docs) == {i: i - i % 2 for i, _ in docs}
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, " \n\t"), (4, "one"), (5, "one"), (None, "one"), (6, "x " * 30000), (6, "x " * 30000), (7, "é ü ß 一 二 三")]
     df = spark.createDataFrame([(*d, 0, "k") for d in docs], "doc_id long, text string, band int, digest string")
