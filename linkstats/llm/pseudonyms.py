@@ -44,6 +44,32 @@ PATTERN = re.compile(
 #: A text without any of these holds nothing that PATTERN finds.
 _MAYBE = re.compile(r"[0-9]{2}|[0-9]/|[0-9]\.[0-9]|@|(?i:passw|pwd|token|secret|key)")
 
+#: How many letters and digits an IBAN has, by country.
+IBAN_LENGTHS = {
+    country: int(line[:2])
+    for line in """
+15 NO
+16 BE
+18 DK FI FK FO GL NL SD
+19 MK SI
+20 AT BA EE KZ LT LU MN XK
+21 CH HR LI LV
+22 BG BH CR DE GB GE IE ME RS VA
+23 AE GI IL IQ OM SO TL
+24 AD CZ ES MD PK RO SA SE SK TN VG
+25 LY PT ST
+26 IS TR
+27 BI DJ FR GR IT MC MR SM
+28 AL AZ BY CY DO GT HN HU LB NI PL SV
+29 BR EG PS QA UA
+30 JO KW MU YE
+31 MT SC
+32 LC
+33 RU
+""".strip().splitlines()
+    for country in line[3:].split()
+}
+
 
 class Feistel:
     """Keyed permutations of the whole numbers below any size."""
@@ -118,7 +144,7 @@ def pseudonym(permute: Feistel, kind: str, text: str) -> str | None:
     """The pseudonym of a found value, or None if the value fails its validation."""
     plain = re.sub(r"[^A-Za-z0-9]", "", text)
     if kind == "card":
-        if len(plain) > 19 or luhn_digit(plain[:-1]) != plain[-1] or len(set(plain)) == 1:
+        if not 13 <= len(plain) <= 19 or luhn_digit(plain[:-1]) != plain[-1] or len(set(plain)) == 1:
             return None
         size = len(plain) - 2
         payload = plain[0] + str(permute(kind, int(plain[1:-1]), 10**size)).zfill(size)
@@ -177,10 +203,29 @@ def pseudonym(permute: Feistel, kind: str, text: str) -> str | None:
     return text[:start] + _fill(text[start:], _permute_symbols(permute, "secret", value, bool(re.fullmatch("[0-9a-f]+", value))))
 
 
+def _readings(kind: str, text: str) -> Iterator[str]:
+    """What a match may hold: all of it, or only its beginning where short words or numbers follow the value.
+
+    The longest valid card number counts, so that no digit of a long one stays.
+    """
+    if kind == "iban" and text[:2].upper() in IBAN_LENGTHS:
+        own = re.match(rf"(?:\ ?[A-Za-z0-9]){{{IBAN_LENGTHS[text[:2].upper()]}}}\b", text)
+        if own:
+            yield own[0]
+    yield text
+    if kind in ("card", "iban", "phone"):
+        for i in range(len(text) - 1, 0, -1):
+            if text[i] in " .-" and text[i - 1] not in " .-":
+                yield text[:i]
+
+
 def replace_values(key: bytes) -> Callable[[str], tuple[str, int]]:
     """A function from a text to the text with pseudonyms and the number of values replaced."""
     permute = Feistel(key)
-    cached = lru_cache(100_000)(lambda kind, text: pseudonym(permute, kind, text))
+
+    @lru_cache(100_000)
+    def cached(kind: str, text: str) -> str | None:
+        return next((new for part in _readings(kind, text) if (new := pseudonym(permute, kind, part)) is not None), None)
 
     def replace(text: str) -> tuple[str, int]:
         if not _MAYBE.search(text):
@@ -194,7 +239,7 @@ def replace_values(key: bytes) -> Callable[[str], tuple[str, int]]:
                     at += 1
                 continue
             parts += [text[start : found.start()], new]
-            start = at = found.end()
+            start = at = found.start() + len(new)  # pseudonyms are as long as what they replace
             done += 1
         return ("".join(parts) + text[start:], done) if done else (text, 0)
 

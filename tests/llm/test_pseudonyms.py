@@ -39,6 +39,29 @@ def test_value_after_a_number_that_fails(spark):
     assert n == 2 and "4524132264652876" not in new and "555-3296" in new
 
 
+def test_values_followed_by_short_words_and_numbers():
+    replace = replace_values(b"key")
+    values = {
+        "4539 1488 0343 6467": [" 12/27", " 124", " 12 27", "-124"],
+        "3782 822463 10005": [" 1234", " 12/27"],
+        "4539148803436467": [" 12/27", " 124"],
+        "NL91 ABNA 0417 1643 00": [" for", " is mine"],
+        "BE68 5390 0754 7034": [" for", " from us", " with this note"],
+        "BE68539007547034": [" for", " from us"],
+        "ES91 2100 0418 4502 0005 1332": [" for", " 12"],
+        "+44 20 7946 0958": [" 10 30 45"],
+    }
+    for value, rests in values.items():
+        alone = replace(value)[0]
+        for rest in rests:
+            new, n = replace(f"pay {value}{rest}.")
+            assert n == 1 and value not in new, (value, rest, new)
+            if value[0] != "+":
+                assert new == f"pay {alone}{rest}.", (value, rest, new)
+    new, n = replace("4539 1488 0343 6467 123")  # all 19 digits pass the check too, so all are hidden
+    assert n == 1 and not new.startswith("4539 1488 0343 6467") and luhn_digit(new.replace(" ", "")[:-1]) == new[-1]
+
+
 def test_rows_and_columns(spark):
     docs = [(1, None, 1), (None, "", 2), (3, "call 555-867-5309 " * 3000, 3), (3, "call 555-867-5309 " * 3000, 3), (4, "fine", None)]
     df = spark.createDataFrame(docs, "doc_id long, text string, replaced int")
