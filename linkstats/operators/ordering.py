@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from linkstats.sources.workspace import checkpoint_root
 
 
-def numbered_in_order(df: DataFrame, order: list[Column], name: str = "rank", within: str | None = None) -> DataFrame:
+def numbered_in_order(df: DataFrame, order: list[Column], name: str = "rank", within: str | None = None, kind: str = "int") -> DataFrame:
     """Add a 1-based row number in the global ``order`` (ties by the given
     columns only), without an unpartitioned window. With ``within``, each
     value of that column, which may not be NULL, has numbers of its own.
+    ``kind`` is the number's type.
 
     The rows are range-partitioned and sorted, then checkpointed so the
     partitions are fixed; each partition numbers its own rows and adds the
@@ -29,6 +30,6 @@ def numbered_in_order(df: DataFrame, order: list[Column], name: str = "rank", wi
     local = Window.partitionBy("_pid", *group).orderBy(*order)
     numbered = with_pid.withColumn("_local", F.row_number().over(local))
     out = numbered.join(F.broadcast(offsets), ["_pid", *group]).withColumn(
-        name, (F.col("_before") + F.col("_local")).cast("int")
+        name, (F.col("_before") + F.col("_local")).cast(kind)
     )
     return out.drop("_pid", "_local", "_before")
