@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.llm.text_arrays import NOT_LETTERS, lower, text_slices, word_hashes, word_spans
+from linkstats.sources.workspace import checkpoint_root
 
 #: Families of abusive words in English, German, French and Spanish; each line is one voter.
 WORD_VOTERS = """
@@ -198,13 +199,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_linear(x: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    penalty, weights = np.append(penalty, 1e-3), np.zeros(x.shape[1])
+    """Logistic regression on probabilities by Newton steps, over blocks of the rows of a 0/1 table."""
+    penalty, weights = np.append(penalty, 1e-3), np.zeros(x.shape[1] + 1)
     for _ in range(15):
-        p = _sigmoid(x @ weights)
-        slope = x.T @ (p - target) + penalty * weights
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for first in range(0, len(x), 1000):
+            part = x[first : first + 1000]
+            part = np.column_stack([part, np.ones(len(part))])
+            p = _sigmoid(part @ weights)
+            slope += part.T @ (p - target[first : first + 1000])
+            curve += (part * (p * (1 - p) + 1e-6)[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         weights = weights - step
         if np.abs(step).max() < 1e-4:
@@ -229,15 +233,25 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["toxic"].slice(first, end - first), *lists], ["toxic", "voters", "words", "stems"])
 
 
-def _table_of(rows: pa.Table, name: str, columns: np.ndarray) -> np.ndarray:
-    """A 0/1 table of which row's list holds which of the sorted ``columns``."""
-    row, value = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows[name]).to_numpy()), pc.list_flatten(rows[name]).to_numpy()
-    table = np.zeros((rows.num_rows, len(columns)), np.float32)
-    if len(columns):
-        at = np.minimum(np.searchsorted(columns, value), len(columns) - 1)
-        hit = columns[at] == value
-        table[row[hit], at[hit]] = 1
-    return table
+def _held(rows: DataFrame, name: str, columns: np.ndarray) -> np.ndarray:
+    """Which row's list ``name`` holds which of the sorted ``columns``; rows come in order, as one bit for each column."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            value = pc.list_flatten(batch[name]).to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch[name]).to_numpy(zero_copy_only=False))
+            at = np.minimum(np.searchsorted(columns, value), len(columns) - 1)
+            hit = columns[at] == value
+            table = np.zeros((batch.num_rows, len(columns)), bool)
+            table[row[hit], at[hit]] = True
+            bits = [b.tobytes() for b in np.packbits(table, axis=1)]
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(bits, pa.binary())], ["row", "bits"])
+
+    if not len(columns):
+        return np.zeros((rows.count(), 0), bool)
+    found = rows.select("row", name).mapInArrow(pack, "row bigint, bits binary").toArrow().sort_by("row")
+    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(found.num_rows, (len(columns) + 7) // 8)
+    return np.unpackbits(bits, axis=1, count=len(columns)).astype(bool)
 
 
 def _evidence(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
@@ -247,56 +261,53 @@ def _evidence(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
     return np.where(bad > share * n, found, 0.0)
 
 
-def _telling_stems(rows: pa.Table, toxic: np.ndarray) -> np.ndarray:
+def _telling_stems(rows: DataFrame, toxic: np.ndarray, votes: np.ndarray) -> np.ndarray:
     """Words and word beginnings that tell known toxic texts from clean ones where no other voter does.
 
     Those count whose evidence is more than the best of so many candidates has
-    by chance. They are taken by how many more toxic texts each one adds, less
+    by chance. Spark counts all candidates, and only those that pass come to
+    the driver. They are taken by how many more toxic texts each one adds, less
     ``CLEAN_COST`` for a clean one, as long as that is a gain.
     """
     bad, good = toxic == 1, toxic == 0
     if not bad.any() or not good.any():
         return np.zeros(0, np.int64)
-    stem = pc.list_flatten(rows["stems"]).to_numpy()
-    row = np.repeat(np.arange(rows.num_rows, dtype=np.int32), pc.list_value_length(rows["stems"]).to_numpy())
-    stems, count = np.unique(stem[bad[row]], return_counts=True)
-    enough = np.log(len(stems) + 1) + 2
-    votes = _table_of(rows, "voters", np.arange(N_VOTERS))
-    telling = _evidence(votes[bad].sum(0), votes[good].sum(0), bad.sum() / (bad | good).sum()) > enough
+    stems = rows.where("toxic in (0, 1)").select("toxic", "voters", F.explode("stems").alias("stem"))
+    enough = float(np.log(stems.where("toxic = 1").select("stem").distinct().count() + 1) + 2)
+    telling = np.flatnonzero(_evidence(votes[bad].sum(0), votes[good].sum(0), bad.sum() / (bad | good).sum()) > enough)
     left = (bad | good) & ~votes[:, telling].any(1)
-    stems = stems[count >= 3]
-    if not len(stems) or not (left & bad).any():
+    if not (left & bad).any():
         return np.zeros(0, np.int64)
-
-    def counts() -> tuple[np.ndarray, np.ndarray]:
-        return np.bincount(at[bad[row]], minlength=len(stems)), np.bincount(at[good[row]], minlength=len(stems))
-
-    at = np.minimum(np.searchsorted(stems, stem), len(stems) - 1)
-    keep, chosen = (stems[at] == stem) & left[row], []
-    row, at = row[keep], at[keep]
-    sure = _evidence(*counts(), min((left & bad).sum() / left.sum(), 0.999)) > enough
-    keep = sure[at]
-    row, at = row[keep], at[keep]
+    share = float(min((left & bad).sum() / left.sum(), 0.999))
+    open_to_more = ~F.arrays_overlap("voters", F.lit(telling.tolist()).cast("array<bigint>"))
+    counts = stems.where(open_to_more).groupBy("stem").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where("bad >= 3")
+    clean = F.col("n") - F.col("bad")
+    evidence = F.col("bad") * F.log(F.col("bad") / F.col("n") / share) + clean * F.log(F.greatest(clean, F.lit(1)) / F.col("n") / (1 - share))
+    sure = counts.where((F.col("bad") > share * F.col("n")) & (evidence > enough)).select("stem").orderBy("stem").toArrow()["stem"].to_numpy()
+    row, at = np.nonzero(_held(rows, "stems", sure))
+    chosen = []
     while True:
-        more, clean = counts()
-        gain = more - CLEAN_COST * clean
-        if gain.max() <= 0:
-            return np.sort(stems[chosen])
-        chosen.append(int(np.argmax(gain)))
-        left[row[at == chosen[-1]]] = False
         keep = left[row]
         row, at = row[keep], at[keep]
+        gain = np.bincount(at[bad[row]], minlength=len(sure)) - CLEAN_COST * np.bincount(at[good[row]], minlength=len(sure))
+        if not len(gain) or gain.max() <= 0:
+            return np.sort(sure[chosen]) if chosen else np.zeros(0, np.int64)
+        chosen.append(int(np.argmax(gain)))
+        left[row[at == chosen[-1]]] = False
 
 
-def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_col: str = "text", known: DataFrame | None = None) -> LinearModel:
+def fit_toxicity(
+    texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_col: str = "text", known: DataFrame | None = None, max_words: int = MAX_WORDS
+) -> LinearModel:
     """Learn from texts. ``toxic_share`` is the expected share of toxic ones.
 
     The label model counts votes over all texts. The classifier is fitted on
-    about ``SAMPLE_ROWS`` documents chosen by hash, and on the ``MAX_WORDS``
+    about ``SAMPLE_ROWS`` documents chosen by hash, and on the ``max_words``
     most common words of those besides the voters. ``known`` (text, toxic 0
     or 1) may give documents whose label is known; they are then the sample,
     yield words and word beginnings as further voters, and their label counts
-    as one more voter that is nearly always right.
+    as one more voter that is nearly always right. Words and beginnings of the
+    sample stay in Spark; the driver gets one bit per document and feature.
     """
     texts = texts.select(F.col(text_col).alias("text"), F.lit(-1).alias("toxic"))
     if known is None:
@@ -304,9 +315,11 @@ def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_co
         known = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
     sample = known.select("text", F.col("toxic").cast("int").alias("toxic"))
     sample = sample.mapInArrow(_list_words, "toxic int, voters array<bigint>, words array<bigint>, stems array<bigint>")
-    rows = sample.limit(2 * SAMPLE_ROWS).toArrow()
-    toxic = rows["toxic"].to_numpy()
-    stems = _telling_stems(rows, toxic)
+    checkpoint_root(texts.sparkSession)
+    rows = sample.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    toxic = rows.select("row", "toxic").toArrow().sort_by("row")["toxic"].to_numpy()
+    votes = _held(rows, "voters", np.arange(N_VOTERS))
+    stems = _telling_stems(rows, toxic, votes)
 
     found = texts.mapInArrow(_vote_counter(stems.astype(np.uint64)), "a int, b int, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
     n, together = 0, np.zeros((N_VOTERS + len(stems),) * 2)
@@ -315,19 +328,20 @@ def fit_toxicity(texts: DataFrame, toxic_share: float = 1 - CLEAN_SHARE, text_co
             n = r.n
         else:
             together[r.a, r.b] = r.n
-    x = np.hstack([_table_of(rows, "voters", np.arange(N_VOTERS)), _table_of(rows, "stems", stems)])
+    x = np.hstack([votes, _held(rows, "stems", stems)])
     gap = None
     if (toxic == 1).any() and (toxic == 0).any():
         gap = x[toxic == 1].mean(0) - x[toxic == 0].mean(0)
     vote_weights, vote_bias = label_model(together, n, min(max(toxic_share, 0.001), 0.999), gap)
-    if not rows.num_rows:
+    if not len(toxic):
         return LinearModel(np.zeros(0, np.uint64), np.zeros(0, np.uint64), vote_weights, vote_bias)
-    kinds, count = np.unique(pc.list_flatten(rows["words"]).to_numpy(), return_counts=True)
-    common = (count >= max(5, 0.01 * rows.num_rows)) & ~np.isin(kinds.astype(np.uint64), Features().tables[0][0])
-    words = np.sort(kinds[common][np.argsort(-count[common], kind="stable")[:MAX_WORDS]])
+    listed = F.lit(Features().tables[0][0].astype(np.int64).tolist()).cast("array<bigint>")
+    counts = rows.select(F.explode(F.array_except("words", listed)).alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") >= max(5, 0.01 * len(toxic))).orderBy(F.desc("count"), "word").limit(max_words)
+    words = np.sort(common.select("word").toArrow()["word"].to_numpy())
     label_vote = np.where(toxic == 1, 6.0, np.where(toxic == 0, -6.0, 0.0))
     target = _sigmoid(x @ vote_weights + vote_bias + label_vote)
-    weights, bias = fit_linear(np.hstack([x, _table_of(rows, "words", words)]), target, np.repeat([0.1, 30.0], [x.shape[1], len(words)]))
+    weights, bias = fit_linear(np.hstack([x, _held(rows, "words", words)]), target, np.repeat([0.1, 30.0], [x.shape[1], len(words)]))
     return LinearModel(stems.astype(np.uint64), words.astype(np.uint64), weights, bias)
 
 
