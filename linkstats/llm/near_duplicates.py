@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.llm.text_arrays import mix, shingles, text_slices, word_hashes, word_spans
@@ -171,23 +171,20 @@ def _links_within(members: DataFrame, texts: DataFrame) -> DataFrame | None:
     )
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The class of near-duplicates that each document belongs to.
+def _digest(text: Column) -> Column:
+    """The text's digest, or null if it has no words."""
+    return F.when(text.rlike(r"[^ \t-\r]"), F.md5(text))
 
-    Documents are linked when the Jaccard similarity of their sets of 5-word
-    shingles is 0.8 or more; a class is all that links reach. Returns one row
-    per input row: ``id_col``, class_id (the smallest id of the class),
-    class_size (rows in it) and kept (the id is class_id).
 
-    Texts without words (null, empty, white space) are alike to nothing and
-    form classes of their own. A text of fewer than five words is one
-    shingle. Repeated rows are copies of each other. Ids may be null: a null
-    id is kept only where its class has no other. Other columns are ignored.
-    With probability below 0.001 a pair just at the limit shares no band.
+def _text_classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's id and text digest, and for each digest the class of near-duplicates it belongs to.
+
+    The classes hold digest, class_size, class_id, and first: id and digest of
+    the row that stands for the class, which has its smallest id.
     """
     checkpoint_root(docs.sparkSession)
     text = F.col(text_col)
-    digest = F.when(text.rlike(r"[^ \t-\r]"), F.md5(text))
+    digest = _digest(text)
     rows = docs.select(F.col(id_col).alias("id"), digest.alias("digest"), text.alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     prints = rows.mapInArrow(_add_bands, f"id {id_type}, digest string, bands array<bigint>").checkpoint()
@@ -222,9 +219,28 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     if more is not None:
         labels = component_labels(links.union(more))
     joined = copies.join(labels.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "id", "n", named)
-    classes = joined.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
-    classes = joined.join(classes, "component").select("digest", "class_id", "class_size", F.lit(True).alias("grouped"))
-    alone = F.col("grouped").isNull()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
+    classes = joined.groupBy("component").agg(first, F.sum("n").alias("class_size"))
+    classes = joined.join(classes, "component").select("digest", "class_size", "first", F.col("first.id").alias("class_id"))
+    return prints, classes
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The class of near-duplicates that each document belongs to.
+
+    Documents are linked when the Jaccard similarity of their sets of 5-word
+    shingles is 0.8 or more; a class is all that links reach. Returns one row
+    per input row: ``id_col``, class_id (the smallest id of the class),
+    class_size (rows in it) and kept (the id is class_id).
+
+    Texts without words (null, empty, white space) are alike to nothing and
+    form classes of their own. A text of fewer than five words is one
+    shingle. Repeated rows are copies of each other. Ids may be null: a null
+    id is kept only where its class has no other. Other columns are ignored.
+    With probability below 0.001 a pair just at the limit shares no band.
+    """
+    prints, classes = _text_classes(docs, id_col, text_col)
+    alone = F.col("first").isNull()
     return prints.join(classes, "digest", "left").select(
         F.col("id").alias(id_col),
         F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
@@ -234,11 +250,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near-duplicates: one row of each class stays, all columns unchanged."""
-    kept = near_duplicate_classes(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id")).distinct()
-    left = docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
-    content = F.md5(F.coalesce(F.col(text_col), F.lit("")))
-    return left.withColumn("_content", content).dropDuplicates([id_col, "_content"]).drop("_content")
+    """The documents without near-duplicates: one row of each class stays, all columns unchanged.
+
+    That is a row with the smallest id of the class; rows without an id count
+    as largest. Which one stays of rows that share id and text is open. Rows
+    whose text has no words all stay.
+    """
+    _, classes = _text_classes(docs, id_col, text_col)
+    first = classes.select(F.col("first.digest").alias("of"), F.col("first.id").alias("of_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _digest(F.col(text_col)).alias("digest"))
+    kept = rows.join(first, (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col("of_id")), "left_semi")
+    return kept.dropDuplicates(["digest", "id"]).union(rows.where("digest is null")).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

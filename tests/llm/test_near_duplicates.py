@@ -74,3 +74,13 @@ def test_odd_rows(spark):
     assert left.columns == df.columns
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3, 4, 6, 7]
     assert near_duplicate_classes(df.limit(0)).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    docs = [(None, "a b"), (None, "c d"), (None, "a b"), (5, "e f"), (5, "g h"), (5, "e f"), (6, "c d"), (7, "  "), (7, "  ")]
+    df = spark.createDataFrame([(*d, i) for i, d in enumerate(docs)], "doc_id long, text string, _content int")
+    left = drop_near_duplicates(df)
+    assert left.columns == df.columns
+    rows = left.collect()
+    assert sorted(r.text for r in rows) == ["  ", "  ", "a b", "c d", "e f", "g h"]
+    assert {r.text: r.doc_id for r in rows} == {"a b": None, "c d": 6, "e f": 5, "g h": 5, "  ": 7}
