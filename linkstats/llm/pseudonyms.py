@@ -28,7 +28,7 @@ _FIRST_DAY, _DAYS = date(1900, 1, 1), 73049  # up to the end of 2099
 
 PATTERN = re.compile(
     r"""
-    (?P<email>\b[A-Za-z0-9][A-Za-z0-9._%+-]*@(?=[A-Za-z0-9-]+\.)[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b)
+    (?P<email>(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?=[A-Za-z0-9-]+\.)[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b)
   | (?P<secret>\b(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?[A-Za-z0-9+/_-]{8,})
   | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
   | (?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})(?![\w/-]|\.[0-9]))

@@ -1,5 +1,7 @@
 """Pseudonyms keep formats and links. All personal data here is made up for the test."""
 
+import time
+
 from linkstats.llm.pseudonyms import Feistel, luhn_digit, pseudonymize, replace_values
 
 
@@ -71,3 +73,14 @@ def test_rows_and_columns(spark):
     assert rows[1].text is None and rows[2].text == "" and rows[None].text == "fine"
     assert "5309" not in rows[3].text and len(rows[3].text) == len(docs[2][1])
     assert pseudonymize(df.limit(0), b"key", count_col="n").columns == [*df.columns, "n"]
+
+
+def test_addresses_and_very_long_texts():
+    replace = replace_values(b"key")
+    for text, name in {"x jo.e-5@mail.test.": "jo.e-5", "<..b@a.test>": "..b", "é_c+d@a.test": "_c+d"}.items():  # made-up addresses
+        new, n = replace(text)
+        assert n == 1 and len(new) == len(text) and name not in new and "@" in new
+    start = time.monotonic()
+    for part in ("ab.", "a@b.", "password ", "12 ", "+44 ", "DE12 "):
+        replace(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 60
