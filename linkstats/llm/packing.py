@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 from linkstats.llm.text_arrays import text_slices, word_hashes, word_spans
 
 GROUP_BYTES = 8 << 20
+#: Even a small table gets this many groups, so that as many copies of a row lie in different ones.
+LEAST_GROUPS = 3
 MEMO_WORDS = 2_000_000
 ENCODED_WORDS = 2_000
 
@@ -179,15 +181,15 @@ def pack_documents(
     Null texts are empty: a piece of the end id alone. Repeated rows are
     packed once each; ids may be null; other columns are ignored. A group
     holds about 8 MB of text, so its memory does not grow with the table.
+    Spark deals rows to groups in the order of their hashes, so copies of a
+    row come to different groups and stay out of each other's sequences.
     """
     definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
-    groups = int((docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // GROUP_BYTES) + 1
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.substring(text_col, 1, 100)).alias("rank"), F.col(text_col).alias("text")
-    )
+    groups = int((docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // GROUP_BYTES) + LEAST_GROUPS
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("rank"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     return (
-        rows.repartition(groups, "rank")
+        rows.repartition(groups)
         .mapInArrow(
             _packer(definition, end_id, length),
             f"id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",

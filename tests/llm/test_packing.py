@@ -56,3 +56,9 @@ def test_ids_round_trip(spark):
 
 def test_no_rows(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_lie_in_different_sequences(spark):
+    docs = [(i, f"text number {i} " * (5 + i % 40)) for i in range(200) for _ in range(3)]
+    pieces = pack_documents(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()
+    assert len(pieces) == len({(p.doc_id, p.start, p.sequence_id) for p in pieces})
