@@ -66,6 +66,12 @@ def page_host(url: Column | str) -> Column:
     return F.when(F.instr(u, "://") > 0, F.lower(no_port))
 
 
+def host_key(url: Column | str) -> Column:
+    """The page host's labels in reverse order, so that a domain sorts next to its
+    subdomains: 'http://www.a.test/' gives 'test,a,www'. '' without a host."""
+    return F.coalesce(F.array_join(F.reverse(F.split(page_host(url), r"\.", -1)), ","), F.lit(""))
+
+
 def under_domain(host: Column | str, domain: str) -> Column:
     """True when ``host`` equals ``domain`` or is a subdomain of it."""
     h = _col(host)

@@ -33,3 +33,18 @@ def numbered_in_order(df: DataFrame, order: list[Column], name: str = "rank", wi
         name, (F.col("_before") + F.col("_local")).cast(kind)
     )
     return out.drop("_pid", "_local", "_before")
+
+
+def summed_in_order(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of the whole-number column ``value`` over all rows before each row in the global ``order``.
+
+    Works like ``numbered_in_order``: every partition sums its own rows and
+    adds the totals of the partitions before it.
+    """
+    checkpoint_root(df.sparkSession)
+    fixed = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = fixed.groupBy("_pid").agg(F.sum(value).alias("_sum")).select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = fixed.withColumn("_local", F.coalesce(F.sum(value).over(local), F.lit(0)))
+    return summed.join(F.broadcast(totals), "_pid").withColumn(name, F.col("_before") + F.col("_local")).drop("_pid", "_local", "_before")

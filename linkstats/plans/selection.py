@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import captures as ops
+from linkstats.operators import read_plan
+from linkstats.operators.read_plan import MAX_BYTES, MAX_GAP
 from linkstats.plans.common import out_folder, tables
 from linkstats.sources import catalog as cat
+from linkstats.sources.sorted_index import BLOCK_ROWS, build_sorted_index
 
 
 def crawl_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +70,25 @@ def capture_index_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def sorted_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Store the usable index lines sorted by reversed host name, in blocks with a
+    directory, for ``sorted_index.domain_captures`` to look domains up; returns
+    the stored index."""
+    return build_sorted_index(typed_index(spark, data_dir), out_folder(spark, out_dir, "sorted-index"), block_rows)
+
+
+def archive_read_plan(
+    spark: SparkSession, data_dir: str, n_crawls: int = 3, domain: str = "com", limit: int | None = None,
+    max_gap: int = MAX_GAP, max_bytes: int = MAX_BYTES, n_units: int = 8,
+) -> DataFrame:
+    """The archive reads of an extraction's captures: neighbours joined into one
+    read, and reads dealt into units of about equal bytes."""
+    t = tables(spark, data_dir)
+    captures, _ = ops.select_captures(t.crawl_catalog, t.capture_index, n_crawls, domain, limit)
+    captures = captures.select("crawl_id", "seq", "filename", "offset", "length")
+    return read_plan.archive_read_plan(captures, max_gap, max_bytes, n_units)
+
+
 def typed_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable index rows with capture_time, status, mime and language
     (lazily, without writing)."""

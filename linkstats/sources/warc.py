@@ -211,27 +211,18 @@ def _gunzip_prefix(data: bytes) -> tuple[bytes, bool]:
     return bytes(out), d.eof and not d.unused_data and fed == len(view)
 
 
-def member_check(data: bytes) -> tuple[bool, str | None]:
-    """Check one stored member: exactly one complete gzip member with a
-    correct checksum, holding exactly one well-formed WARC/1.0 record.
-
-    Returns (ok, record_type); record_type is set whenever the WARC header
-    block could be read.
-    """
-    content, gzip_ok = _gunzip_prefix(data)
-    record_type = None
+def one_record(content: bytes) -> tuple[bool, str | None]:
+    """Whether the content is exactly one well-formed WARC/1.0 record, and its
+    type whenever the header block could be read."""
     eol = content.find(CRLF)
     end = content.find(b"\r\n\r\n")
-    header_ok = eol >= 0 and content[:eol] == b"WARC/1.0" and end >= eol
-    fields: dict[str, str] = {}
-    if header_ok:
-        try:
-            fields = _header_fields(content[eol + 2 : end])
-            record_type = fields.get("warc-type")
-        except DecodeError:
-            header_ok = False
-    if not (gzip_ok and header_ok):
-        return False, record_type
+    if not (eol >= 0 and content[:eol] == b"WARC/1.0" and end >= eol):
+        return False, None
+    try:
+        fields = _header_fields(content[eol + 2 : end])
+    except DecodeError:
+        return False, None
+    record_type = fields.get("warc-type")
     try:
         size = int(fields["content-length"])
     except (KeyError, ValueError):
@@ -239,3 +230,15 @@ def member_check(data: bytes) -> tuple[bool, str | None]:
     start = end + 4
     closed = content[start + size :] == b"\r\n\r\n"
     return size >= 0 and len(content) == start + size + 4 and closed, record_type
+
+
+def member_check(data: bytes) -> tuple[bool, str | None]:
+    """Check one stored member: exactly one complete gzip member with a
+    correct checksum, holding exactly one well-formed WARC/1.0 record.
+
+    Returns (ok, record_type); record_type is set whenever the WARC header
+    block could be read.
+    """
+    content, gzip_ok = _gunzip_prefix(data)
+    record_ok, record_type = one_record(content)
+    return gzip_ok and record_ok, record_type
