@@ -39,9 +39,11 @@ def _text_field(v: Column, name: str) -> Column:
 
 def _integer_field(v: Column, name: str) -> Column:
     """The field as BIGINT when it is a JSON string or number holding a
-    decimal integer that fits 64 bits, else NULL."""
+    decimal integer that fits 64 bits, else NULL. A number written with a
+    decimal point or an exponent is none, even if its value is whole."""
     text = F.try_variant_get(v, f"$.{name}", "string")
-    return F.when(text.rlike(_DECIMAL_INT), text.try_cast("bigint"))
+    written_whole = _field_type(v, name).isin("STRING", "BIGINT")
+    return F.when(text.rlike(_DECIMAL_INT) & written_whole, text.try_cast("bigint"))
 
 
 def with_parsed_line(df: DataFrame, line_col: str = "line", out: str = "_p") -> DataFrame:

@@ -27,16 +27,7 @@ def fetch_and_decode(captures: DataFrame, members: DataFrame) -> DataFrame:
     """
     fetched = archive_range_fetch(captures.select(*CAPTURE_KEYS), members, keep_copies=True)
     fetched = fetched.withColumnRenamed("error", "fetch_error")
-    unread = fetched.where(F.col("status") != 206).select(
-        *CAPTURE_KEYS, "copies", "status", "fetch_error",
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("rec_no", "int"), ("record_type", "string"), ("url", "string"),
-            ("html", "string"), ("error", "string"))],
-    )
-    decoded = decode_content(fetched.where(F.col("status") == 206), "content", partial=True).drop(
-        "http_status", "body_bytes", "text_bytes"
-    )
-    return decoded.unionByName(unread)
+    return decode_content(fetched, keep_empty=True).drop("http_status", "body_bytes", "text_bytes")
 
 
 def external_link_array(html, page_url):
@@ -95,7 +86,11 @@ def capture_stats(rec_links: DataFrame, bad_lines: DataFrame | None = None) -> D
     )
     if bad_lines is None:
         return stats
-    bad = bad_lines.groupBy("crawl_id", "seq").agg(F.max("reason").alias("error")).select(
+    return stats.unionByName(unusable_lines(bad_lines))
+
+
+def unusable_lines(bad_lines: DataFrame) -> DataFrame:
+    """Unusable index lines in the form of ``capture_stats``, with their parse reason."""
+    return bad_lines.groupBy("crawl_id", "seq").agg(F.max("reason").alias("error")).select(
         "crawl_id", "seq", F.lit(0).cast("bigint").alias("n_external"), "error"
     )
-    return stats.unionByName(bad)

@@ -37,8 +37,8 @@ def ip_network_table_check(ip_networks: DataFrame) -> DataFrame:
         F.when(addr.isNull(), F.lit("bad_cidr"))
         .when(ipv4.host_bits_set(addr, plen), F.lit("host_bits"))
         .when(F.col("country").isNull() | (trimmed == ""), F.lit("no_country"))
-        .when(~trimmed.rlike("^[A-Za-z]{2}$"), F.lit("bad_country"))
-        .when(~F.col("country").rlike("^[A-Z]{2}$"), F.lit("country_case"))
+        .when(~trimmed.rlike(r"^[A-Za-z]{2}\z"), F.lit("bad_country"))
+        .when(~F.col("country").rlike(r"^[A-Z]{2}\z"), F.lit("country_case"))
         .when(F.col("n_rows") > 1, F.lit("repeated"))
     )
     return d.withColumn("problem", problem).where(F.col("problem").isNotNull())

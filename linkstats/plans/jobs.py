@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import captures as C
 from linkstats.operators import extraction as X
 from linkstats.operators import websites as W
+from linkstats.operators.read_plan import equal_units
 from linkstats.plans.common import DEFAULT_STEPS, out_folder, tables
 from linkstats.plans.enrichment import enrich_with
 from linkstats.sources.link_table import LinkTable, path_exists
@@ -30,15 +31,22 @@ def _record_links(spark, data_dir, captures):
     return X.record_links(X.fetch_and_decode(captures, members))
 
 
-def _stage_extraction(spark, data_dir, out, n_crawls, domain, limit) -> DataFrame:
+def _stage_extraction(spark, data_dir, out, n_crawls, domain, limit, report=None) -> DataFrame:
     """Run fetch and decode once and write the per-record result (external
     link arrays and errors, no HTML) plus the quarantine and per-capture
-    error tables under ``out``. Returns the staged per-record table."""
+    error tables under ``out``. Returns the staged per-record table. The
+    totals for ``report`` are taken while the error table is written."""
     captures, bad = _selected(spark, data_dir, n_crawls, domain, limit)
     _record_links(spark, data_dir, captures).write.mode("overwrite").parquet(f"{out}/records")
     staged = spark.read.parquet(f"{out}/records")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    stats = X.capture_stats(staged, bad)
+    stats = X.capture_stats(staged).withColumn("usable", F.lit(True))
+    stats = stats.unionByName(X.unusable_lines(bad).withColumn("usable", F.lit(False)))
+    if report is not None:
+        failed = F.col("usable") & F.col("error").isNotNull()
+        totals = {"captures": F.count_if("usable"), "failed": F.count_if(failed), "unusable_lines": F.count_if(~F.col("usable")), "links": F.sum("n_external")}
+        stats = stats.observe(report, *(total.alias(name) for name, total in totals.items()))
+    stats = stats.drop("usable")
     stats.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out}/capture_errors")
     return staged
 
@@ -69,18 +77,21 @@ def extract_job(
     limit: int | None = None,
     table_dir: str | None = None,
     out_dir: str | None = None,
+    report: Observation | None = None,
 ) -> DataFrame:
     """Newest crawls' captured pages under ``domain`` to external link rows,
     appended to the link table; returns the appended rows.
 
     The link table at ``table_dir`` is created when missing, starting with
     the stored link table's rows. Unusable index lines go to
-    ``<out>/quarantine``, failed captures to ``<out>/capture_errors``.
+    ``<out>/quarantine``, failed captures to ``<out>/capture_errors``. A
+    ``report`` then has the numbers of captures, failed ones, unusable lines
+    and links (of one copy of each capture); they take no job of their own.
     """
     out = out_folder(spark, out_dir, "extract")
     table = LinkTable(spark, out_folder(spark, table_dir, "link-table"))
     table.create(table_path(data_dir, "external_links"))
-    staged = _stage_extraction(spark, data_dir, out, n_crawls, domain, limit)
+    staged = _stage_extraction(spark, data_dir, out, n_crawls, domain, limit, report)
     return table.batch(table.append(X.link_rows(staged).select("link")))
 
 
@@ -88,12 +99,25 @@ def _run_key(n_crawls, domain, limit) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", f"resume-{n_crawls}-{domain}-{limit or 0}")
 
 
-def _file_bounds(captures: DataFrame, n_units: int) -> list[str]:
-    """Archive file names that cut the captures' files into up to ``n_units``
-    ranges of about equal size, estimated from 1,000 files chosen by hash."""
-    some = captures.select("filename").distinct().orderBy(F.xxhash64("filename"), "filename").limit(1000).collect()
-    names = sorted(r.filename for r in some)
-    return sorted({names[len(names) * i // n_units] for i in range(1, n_units)}) if names else []
+def _unit_starts(captures: DataFrame, n_units: int) -> list[str]:
+    """Where work units start, as 'offset filename' in file order. Units have about equal bytes to read."""
+    ranges = captures.select("filename", "offset", "length").distinct()
+    units = equal_units(ranges, ["filename", "offset", "length"], "length", n_units)
+    starts = units.groupBy("unit").agg(F.min(F.struct("filename", "offset")).alias("start")).orderBy("unit").collect()
+    return [f"{r.start.offset} {r.start.filename}" for r in starts[1:]]
+
+
+def _in_unit(low: str | None, high: str | None) -> tuple[Column, Column]:
+    """Whether a capture is in a unit, and whether an archive file has any of it."""
+    capture = file = F.lit(True)
+    place, name = F.struct("filename", "offset"), F.col("filename")
+    if low is not None:
+        offset, of = low.split(" ", 1)
+        capture, file = capture & (place >= F.struct(F.lit(of), F.lit(int(offset)).cast("bigint"))), file & (name >= of)
+    if high is not None:
+        offset, of = high.split(" ", 1)
+        capture, file = capture & (place < F.struct(F.lit(of), F.lit(int(offset)).cast("bigint"))), file & (name <= of)
+    return capture, file
 
 
 def extract_resume_after_stop(
@@ -109,10 +133,10 @@ def extract_resume_after_stop(
     """Extraction that can be stopped at any point and started again with
     the same parameters; the link table ends as if it had run once.
 
-    Captures are cut into about ``n_units`` units by ranges of archive file
-    names, which the scan of the archive members can skip by. The first run
-    records the ranges in the table's log and later runs reuse them, whatever
-    ``n_units`` they are given. Each unit is one batch of the link table, so
+    Captures are cut into up to ``n_units`` units of about equal bytes, each a
+    range of places in the archive files; the scan of the archive members can
+    skip the other files. The first run records where units start in the
+    table's log and later runs reuse that, whatever ``n_units`` they are given. Each unit is one batch of the link table, so
     its append is all-or-nothing; later runs skip committed units, and a run
     after completion appends nothing. ``stop_after`` ends the run after that
     many commits. Returns the whole link table.
@@ -123,15 +147,14 @@ def extract_resume_after_stop(
     captures, _ = _selected(spark, data_dir, n_crawls, domain, limit)
     done = table.committed()
     if f"{key}-plan" not in done:
-        table.commit(f"{key}-plan", [], _file_bounds(captures, n_units))
+        table.commit(f"{key}-plan", [], _unit_starts(captures, n_units))
         done = table.committed()
     bounds = [None, *done[f"{key}-plan"].notes, None]
     members = tables(spark, data_dir).warc_members
     todo = [i for i in range(len(bounds) - 1) if f"{key}-{i:05d}" not in done]
     for i in todo[:stop_after]:
-        name, low, high = F.col("filename"), bounds[i], bounds[i + 1]
-        own = (F.lit(True) if low is None else name >= low) & (F.lit(True) if high is None else name < high)
-        rows = X.link_rows(X.record_links(X.fetch_and_decode(captures.where(own), members.where(own))))
+        own, files = _in_unit(bounds[i], bounds[i + 1])
+        rows = X.link_rows(X.record_links(X.fetch_and_decode(captures.where(own), members.where(files))))
         table.append(rows.select("link"), f"{key}-{i:05d}")
     return table.scan()
 

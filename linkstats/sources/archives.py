@@ -90,6 +90,7 @@ def _assemble(loc: DataFrame, members: DataFrame, with_bytes: bool) -> DataFrame
     range is stored), ``has_file`` and, with ``with_bytes``, ``content``.
     """
     cols = [c for c in loc.columns if c != "copies"]
+    files = loc.select("filename").distinct()
     loc = loc.withColumn("_rs", F.col("offset")).withColumn("_re", F.col("offset") + F.col("length") - 1)
     loc = loc.join(member_extents(members), "filename", "left")
     in_extent = F.coalesce((F.col("_rs") >= F.col("_first")) & (F.col("_re") <= F.col("_last")), F.lit(False))
@@ -103,6 +104,8 @@ def _assemble(loc: DataFrame, members: DataFrame, with_bytes: bool) -> DataFrame
         *cols, "copies", "_rs", "_re", F.explode(_bucket_span(F.col("_rs"), F.col("_re"))).alias("_bucket")
     )
     m_end = F.col("offset") + F.col("length") - 1
+    if with_bytes:  # leave members of other files out before their bytes move
+        members = members.join(files, "filename", "left_semi")
     mem = members.where(F.col("length") > 0).select(
         F.col("filename").alias("_m_file"),
         F.col("offset").alias("_m_off"),
@@ -170,21 +173,15 @@ def archive_range_fetch(locators: DataFrame, members: DataFrame, keep_copies: bo
     fetched once; with ``keep_copies`` they come back as one row with a
     ``copies`` count, else as repeated rows.
 
-    Members of other files are left out before any bytes move. A range that
-    is exactly one member, the usual case, takes a plain join on its place.
-    For the others, members and ranges are cut into offset buckets of
-    ``BUCKET_BYTES`` so the join is an equi-join on (filename, bucket); a
-    pair meets once, in the first bucket both span. Ranges outside a file's stored extent never
-    enter the join, so a bogus length cannot multiply rows.
+    Members of other files are left out before any bytes move. Members and
+    ranges are cut into offset buckets of ``BUCKET_BYTES`` so the join is an
+    equi-join on (filename, bucket); a pair meets once, in the first bucket
+    both span. Ranges outside a file's stored extent never enter the join, so
+    a bogus length cannot multiply rows. The members' bytes are read once.
     """
     cols = locators.columns
-    place = ["filename", "offset", "length"]
     loc = _counted(locators)
-    whole = members.join(loc.select("filename").distinct(), "filename", "left_semi").select(*place, F.col("member").alias("content"))
-    exact = loc.join(whole, place).select(*cols, "copies", F.lit(True).alias("stored"), F.lit(True).alias("has_file"), "content")
-    other = loc.join(members.select(*place), place, "left_anti")
-    near = members.join(other.select("filename").distinct(), "filename", "left_semi")
-    a = exact.unionByName(_assemble(other, near, with_bytes=True))
+    a = _assemble(loc, members, with_bytes=True)
     out = a.select(
         *cols,
         "copies",
@@ -201,7 +198,7 @@ def archive_range_fetch(locators: DataFrame, members: DataFrame, keep_copies: bo
     )
 
 
-def _decoder(pass_cols: list[str], content_col: str, partial: bool):
+def _decoder(pass_cols: list[str], content_col: str, partial: bool, keep_empty: bool):
     """Build the per-batch decode function for ``mapInArrow``."""
     warc = _warc
     out_schema_fields = list(_RECORD_ARROW)
@@ -225,6 +222,10 @@ def _decoder(pass_cols: list[str], content_col: str, partial: bool):
 
             for i, data in enumerate(contents):
                 if data is None:
+                    if keep_empty:
+                        idx.append(i)
+                        for column in cols.values():
+                            column.append(None)
                     continue
                 rows = []
                 failed = None
@@ -263,7 +264,7 @@ def _decoder(pass_cols: list[str], content_col: str, partial: bool):
     return run
 
 
-def decode_content(df: DataFrame, content_col: str = "content", partial: bool = True) -> DataFrame:
+def decode_content(df: DataFrame, content_col: str = "content", partial: bool = True, keep_empty: bool = False) -> DataFrame:
     """One row per WARC record of each row's ``content`` bytes.
 
     ``content`` is read as consecutive gzip members of WARC records. Every
@@ -271,14 +272,15 @@ def decode_content(df: DataFrame, content_col: str = "content", partial: bool =
     url, http_status, html (response bodies only), body_bytes, text_bytes
     and error. Decoding stops at the first failure: with ``partial`` the
     records before it are kept and one error row follows; without, a failed
-    row gives only its error row. Rows with NULL content give no rows.
+    row gives only its error row. Rows with NULL content give no rows, or with
+    ``keep_empty`` one row without a record.
     """
     pass_cols = [c for c in df.columns if c != content_col]
     clash = {f.name for f in RECORD_FIELDS} & set(pass_cols)
     if clash:
         raise ValueError(f"columns {sorted(clash)} clash with decoded record columns")
     schema = StructType([df.schema[c] for c in pass_cols] + RECORD_FIELDS)
-    return df.mapInArrow(_decoder(pass_cols, content_col, partial), schema)
+    return df.mapInArrow(_decoder(pass_cols, content_col, partial, keep_empty), schema)
 
 
 def decode_members(members: DataFrame) -> DataFrame:

@@ -59,6 +59,8 @@ ODD_LINES = [
     '{"url": "http://a.example.com/", "filename": "", "offset": "1", "length": "1"}',
     '{"url": 5, "filename": "f", "offset": "-1", "length": "1"}',
     '{"url": "u", "filename": "f", "offset": 1.5, "length": "1"}',
+    '{"url": "u", "filename": "f", "offset": 12.0, "length": "1"}',
+    '{"url": "u", "filename": "f", "offset": "1", "length": 1e2}',
     '{"url": "u", "filename": "f", "offset": "1", "length": true}',
     '{"url": "u", "filename": "f", "offset": "99999999999999999999", "length": "1"}',
     '{"url": "u", "filename": ["f"], "offset": "1", "length": "1"}',
