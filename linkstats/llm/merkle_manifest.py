@@ -120,16 +120,17 @@ def _sweeps(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         nodes = rows.repartition("tree", run).sortWithinPartitions("tree", "place")
         nodes = nodes.mapInArrow(_build, "tree string, n bigint, level int, place bigint, below array<string>, digest string").checkpoint()
         tables.append(nodes)
-        roots = roots.unionByName(nodes.where(f"n <= {FANOUT} * shiftleft(1L, 4 * (level - 1)) and level <= {LEVELS} and n > shiftleft(1L, 4 * (level - 1))").select("tree", "digest"))
+        roots = roots.unionByName(nodes.where(f"n > power({FANOUT}, level - 1) and n <= power({FANOUT}, level)").select("tree", "digest"))
         leaves = nodes.where(f"level = {LEVELS} and n > {SPAN}").select("tree", "place", F.ceil(F.col("n") / SPAN).alias("n"), "digest")
         if leaves.isEmpty():
             return tables, roots
 
 
-def _proofs(leaves: DataFrame, tables: list[DataFrame], given: DataFrame) -> DataFrame:
+def _proofs(leaves: DataFrame, tables: list[DataFrame], given: DataFrame | None = None) -> DataFrame:
     """``leaves`` (tree, place, n, row) with the digests before and after their path.
 
-    ``given`` has what each tree's root is to hand down (tree, before, after).
+    ``given`` has what each tree's root is to hand down (tree, before, after),
+    which is nothing for the topmost tree.
     """
     spark = leaves.sparkSession
     sizes = [leaves.select("tree", "place", "n", "row")]
@@ -142,7 +143,8 @@ def _proofs(leaves: DataFrame, tables: list[DataFrame], given: DataFrame) -> Dat
     above = None
     for rows, nodes in zip(reversed(sizes), reversed(tables)):
         ends = rows.where(f"place = 0 and n <= {SPAN}").select("tree", height.alias("level"), F.lit(0).cast("bigint").alias("place"))
-        messages = ends.join(given, "tree")
+        none = F.array().cast("array<string>")
+        messages = ends.select("*", none.alias("before"), none.alias("after")) if given is None else ends.join(given, "tree")
         if above is not None:
             messages = messages.unionByName(above.select("tree", F.lit(LEVELS).alias("level"), "place", "before", "after"))
         parts = [
@@ -181,8 +183,7 @@ def manifest(rows: DataFrame, id_col: str = "doc_id", group_col: str = "source",
     n_groups = groups.count()
     groups = groups.select(F.lit("").alias("tree"), F.col("place") - 1, F.lit(n_groups).cast("bigint").alias("n"), "digest", F.struct("tree", "digest").alias("row")).toDF("tree", "place", "n", "digest", "row")
     group_tables, top = _sweeps(groups)
-    empty = F.array().cast("array<string>")
-    found = _proofs(groups, group_tables, top.select("tree", empty.alias("before"), empty.alias("after")))
+    found = _proofs(groups, group_tables)
     root = top.select("digest").first()
     given = found.select(F.col("row.tree").alias("tree"), "before", "after").checkpoint()
     proven = _proofs(held, tables, given).join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
