@@ -148,6 +148,8 @@ def good_documents(spark: SparkSession, sf_dir: str, threshold: float = 0.7) ->
     Returns doc_id, held_out, score and predicted (1 from ``threshold`` on).
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(f"not ({HELD_OUT})").select("doc_id", "quality")
-    scores = score_quality(docs, fit_quality(docs.join(labels, "doc_id")))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(f"not ({HELD_OUT}) and quality in (0, 1)").select("doc_id", "quality")
+    part = int(1e6 * min(1.0, SAMPLE_ROWS / max(labels.count(), 1)))
+    chosen = labels.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < part).limit(2 * SAMPLE_ROWS)
+    scores = score_quality(docs, fit_quality(docs.join(F.broadcast(chosen), "doc_id")))
     return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
