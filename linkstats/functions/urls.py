@@ -72,6 +72,13 @@ def host_key(url: Column | str) -> Column:
     return F.coalesce(F.array_join(F.reverse(F.split(page_host(url), r"\.", -1)), ","), F.lit(""))
 
 
+def label_key(name: Column) -> Column:
+    """A name's labels in reverse order, joined by the lowest character, so that
+    all names under a domain sort right after it and before any other name."""
+    labels = F.split(F.translate(name, "\x00", "\x01"), r"\.", -1)
+    return F.array_join(F.reverse(labels), "\x00")
+
+
 def under_domain(host: Column | str, domain: str) -> Column:
     """True when ``host`` equals ``domain`` or is a subdomain of it."""
     h = _col(host)
@@ -86,16 +93,3 @@ def link_scheme(link: Column | str) -> Column:
         F.when(t.rlike(SCHEME_PATTERN), F.regexp_extract(t, SCHEME_PATTERN, 1))
         .when(t.startswith("//"), F.lit(""))
     )
-
-
-def dot_suffixes(name: Column | str) -> Column:
-    """Array of ``name`` and every suffix after one of its dots, longest first.
-
-    'www.a.example.com' gives ['www.a.example.com', 'a.example.com',
-    'example.com', 'com'].
-    """
-    parts = F.split(_col(name), r"\.", -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.size(parts)),
-        lambda i: F.array_join(F.slice(parts, i, F.size(parts) - i + 1), "."),
-    )

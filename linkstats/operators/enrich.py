@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from linkstats.functions import ipv4, urls
 from linkstats.functions.dates import age_in_years, as_of_literal
+from linkstats.operators.sweep import innermost
+from linkstats.sources.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 STEPS = ("country", "category", "age")
-SUFFIX_PARTS = 16
 
 
 # --- addresses -------------------------------------------------------------
@@ -60,22 +61,13 @@ def networks(ip_networks: DataFrame) -> DataFrame:
 
 def address_country(addresses: DataFrame, ip_networks: DataFrame, value_col: str = "ip_value") -> DataFrame:
     """Add ``country`` for each address: the country of the longest network
-    prefix that contains it.
-
-    Every address is paired with each of the 33 possible prefix lengths and
-    meets the networks in an equi-join on (length, prefix), so no range or
-    nested-loop join over all networks is needed.
-    """
-    nets = networks(ip_networks)
-    keyed = addresses.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("_plen")
-    ).where(F.col(value_col).isNotNull())
-    keyed = keyed.withColumn("_prefix", ipv4.network_prefix(F.col(value_col), F.col("_plen")))
-    hits = keyed.join(
-        nets, (keyed["_plen"] == nets["plen"]) & (keyed["_prefix"] == nets["prefix"]), "inner"
-    )
-    best = hits.groupBy(value_col).agg(F.max_by("country", "plen").alias("country"))
-    return addresses.join(best, value_col, "left")
+    prefix that contains it. Networks are ranges of addresses, so one sorted
+    sweep over networks and addresses finds the smallest one around each."""
+    nets, bits = networks(ip_networks), F.lit(32) - F.col("plen")
+    start = F.call_function("shiftleft", F.col("prefix"), bits)
+    ranges = nets.select(start.alias("key"), (start + F.call_function("shiftleft", F.lit(1).cast("bigint"), bits)).alias("until"), F.col("country").alias("value"))
+    points = addresses.select(F.col(value_col).alias("key"), F.col(value_col).alias("point")).where("key is not null")
+    return addresses.join(innermost(ranges, points).toDF(value_col, "country"), value_col, "left")
 
 
 def website_country(websites: DataFrame, host_ips: DataFrame, ip_networks: DataFrame) -> DataFrame:
@@ -156,20 +148,15 @@ def registered_domains(registrations: DataFrame, dated: bool = True) -> DataFram
 def matched_domain(websites: DataFrame, domains: DataFrame, keep: list[str]) -> DataFrame:
     """For each website, the longest of its lower-cased name and dot-suffixes
     that is a registered domain. Adds ``domain_key`` and the ``keep``
-    columns of ``domains`` (NULL when nothing matches)."""
-    cand = websites.select(
-        "website", F.posexplode(urls.dot_suffixes(F.lower("website"))).alias("_rank", "_cand")
-    )
-    # most websites share a few suffixes, so each is dealt over SUFFIX_PARTS keys; only suffixes in use are copied to all
-    cand = cand.withColumn("_part", F.pmod(F.xxhash64("website"), F.lit(SUFFIX_PARTS)))
-    used = domains.join(cand.select(F.col("_cand").alias("domain_key")).distinct(), "domain_key", "left_semi")
-    used = used.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(SUFFIX_PARTS - 1))))
-    hits = cand.join(used, (F.col("_cand") == F.col("domain_key")) & (F.col("_part") == F.col("_of")))
-    best = hits.groupBy("website").agg(
-        F.min_by(F.struct("domain_key", *keep), "_rank").alias("_m")
-    )
-    best = best.select("website", *[F.col(f"_m.{c}").alias(c) for c in ["domain_key", *keep]])
-    return websites.join(best, "website", "left")
+    columns of ``domains`` (NULL when nothing matches).
+
+    Sorted by reversed labels, a domain comes right before all names under it,
+    so one sweep that carries the open domains along finds the longest."""
+    key = urls.label_key(F.col("domain_key"))
+    ranges = domains.select(key.alias("key"), F.concat(key, F.lit("\x01")).alias("until"), F.col("domain_key").alias("value"))
+    points = websites.select(urls.label_key(F.lower("website")).alias("key"), F.col("website").alias("point"))
+    found = innermost(ranges, points).toDF("website", "domain_key").join(domains.select("domain_key", *keep), "domain_key")
+    return websites.join(found.select("website", "domain_key", *keep), "website", "left")
 
 
 def website_age(websites: DataFrame, registrations: DataFrame, as_of=None) -> DataFrame:
@@ -196,6 +183,9 @@ def enrich_websites(
     'age'. Unknown steps are skipped with a warning; a repeated step adds
     nothing. Unselected steps never enter the plan."""
     at = as_of_literal(as_of) if not isinstance(as_of, Column) else as_of
+    if set(steps or ()) & {"country", "age"}:  # these sort the websites, which would count all links again
+        checkpoint_root(counts.sparkSession)
+        counts = counts.checkpoint()
     out = counts
     done: list[str] = []
     for step in steps or ():
