@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import graph as G
+from linkstats.operators import link_flow
 from linkstats.operators import links as L
 from linkstats.operators import quality as Q
 from linkstats.operators import rollups as R
 from linkstats.operators import sketches as S
+from linkstats.operators.enrich import enrich_websites
+from linkstats.operators.link_flow import DIMENSIONS
 from linkstats.plans.archive import stored_pages
 from linkstats.plans.common import DEFAULT_STEPS, tables
 from linkstats.plans.enrichment import enrich_with
@@ -92,6 +95,14 @@ def host_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.host_link_edges(L.page_external_links(_scoped(spark, data_dir)))
 
 
+def link_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between registration countries and between categories of websites."""
+    edges = host_link_edges(spark, data_dir).checkpoint()
+    t, sites = tables(spark, data_dir), G.graph_nodes(edges).withColumnRenamed("node", "website")
+    sites = enrich_websites(sites, DIMENSIONS, host_ips=t.host_ips, ip_networks=t.ip_networks, site_categories=t.site_categories)
+    return link_flow.link_flow_report(edges, sites)
+
+
 def host_pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-12) -> DataFrame:
     """PageRank of every site of the site link graph."""
     edges = host_link_edges(spark, data_dir).checkpoint(eager=True)
