@@ -61,3 +61,14 @@ def test_recall_on_embeddings(spark):
     ids, x = [r.vec_id for r in rows], np.array([r.embedding for r in rows], float)
     got = nearest_embeddings(spark, folder).collect()
     assert _recall(got, _brute(ids, x, [i for i in ids if i % 20 == 0], 20)) >= 0.9
+
+
+def test_recall_through_the_lists(spark, monkeypatch):
+    """Most vectors are outside the sample here, so only the lists can find them."""
+    monkeypatch.setattr(nearest_neighbours, "SAMPLE_VECTORS", 400)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").where("embedding is not null").collect()
+    ids, x = [r.vec_id for r in rows], np.array([r.embedding for r in rows], float)
+    assert len(ids) > 4 * 400
+    got = nearest_embeddings(spark, folder).collect()
+    assert _recall(got, _brute(ids, x, [i for i in ids if i % 20 == 0], 20)) >= 0.9
