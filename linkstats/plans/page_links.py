@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import captures as C
+from linkstats.operators import frontier
 from linkstats.operators import extraction as X
+from linkstats.operators import graph
 from linkstats.operators import page_links as P
 from linkstats.operators import quality as Q
+from linkstats.operators import related, site_metrics
 from linkstats.plans.archive import stored_pages
 from linkstats.plans.common import tables
-from linkstats.plans.selection import typed_index
+from linkstats.plans.reports import host_link_edges
+from linkstats.plans.selection import capture_locators, typed_index
+from linkstats.sources.archives import metadata_records
 from linkstats.sources.workspace import fresh_dir
 
 
@@ -48,3 +53,27 @@ def dead_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def website_anchor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor texts under which stored pages link to each website."""
     return P.anchor_texts(stored_pages(spark, data_dir))
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds for the next crawl: addresses that stored pages link to but that
+    neither the archives nor the capture index hold, with how widely each is
+    linked."""
+    pages = stored_pages(spark, data_dir)
+    captured = pages.select("url").union(capture_locators(spark, data_dir).where("ok").select("url"))
+    return frontier.crawl_frontier(pages.select("url", "html"), captured)
+
+
+def website_seo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Independent links, PageRank, main anchor text and page fetch time of
+    every site of the site link graph."""
+    t, edges = tables(spark, data_dir), host_link_edges(spark, data_dir).checkpoint()
+    links = site_metrics.independent_links(edges, t.registrations, t.host_ips, t.ip_networks)
+    anchors = site_metrics.top_anchors(website_anchor_texts(spark, data_dir))
+    times = site_metrics.load_times(metadata_records(t.warc_members))
+    return site_metrics.website_seo_report(graph.pagerank(edges), links, anchors, times)
+
+
+def related_websites(spark: SparkSession, data_dir: str, k: int = 10, min_shared: int = 3) -> DataFrame:
+    """The websites most like each one, by the sites that link to both."""
+    return related.related_websites(host_link_edges(spark, data_dir), k, min_shared)

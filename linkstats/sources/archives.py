@@ -325,3 +325,22 @@ def check_members(members: DataFrame) -> DataFrame:
         ]
     )
     return members.select("filename", "offset", "length", "member").mapInArrow(_checker(), schema)
+
+
+def metadata_records(members: DataFrame) -> DataFrame:
+    """The metadata records of members that decode: filename, offset, url and
+    payload, as text with invalid bytes dropped."""
+    warc = _warc
+
+    def run(batches):
+        for batch in batches:
+            at, url, payload = [], [], []
+            for i, data in enumerate(batch.column("member").to_pylist()):
+                for target, text in warc.member_metadata(data or b""):
+                    at.append(i)
+                    url.append(target)
+                    payload.append(text)
+            keys = batch.select(["filename", "offset"]).take(pa.array(at, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(url, pa.string()), pa.array(payload, pa.string())], ["filename", "offset", "url", "payload"])
+
+    return members.select("filename", "offset", "member").mapInArrow(run, "filename string, offset bigint, url string, payload string")

@@ -188,6 +188,20 @@ def decode_content(content: bytes):
         yield e
 
 
+def member_metadata(data: bytes) -> list[tuple[str | None, str]]:
+    """Target URI and payload of the metadata records of a stored member; none
+    if it does not decode. Other records are told by their first bytes alone."""
+    try:
+        head = zlib.decompressobj(31).decompress(data, 4096)
+        end = head.find(b"\r\n\r\n")
+        if end >= 0 and b"metadata" not in head[:end].lower():
+            return []
+        records = [r for member in gunzip_members(data) for r in warc_records(member)]
+    except (DecodeError, zlib.error):
+        return []
+    return [(url, payload.decode("utf-8", "ignore")) for kind, url, payload in records if kind == "metadata"]
+
+
 def _gunzip_prefix(data: bytes) -> tuple[bytes, bool]:
     """Decompress as much of one gzip member as possible.
 
