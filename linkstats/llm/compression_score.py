@@ -239,7 +239,7 @@ def compression_scores(docs: DataFrame, learn: str, id_col: str = "doc_id", text
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.expr(learn), F.lit(False)).alias("learn"),
-        F.pmod(F.xxhash64(F.col(id_col), F.substring(text_col, 1, 100)), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int").alias("block"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
     id_type = rows.schema["id"].dataType.simpleString()
