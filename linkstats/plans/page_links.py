@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.operators import captures as C
-from linkstats.operators import frontier
 from linkstats.operators import extraction as X
-from linkstats.operators import graph
+from linkstats.operators import frontier, graph, related, site_metrics
 from linkstats.operators import page_links as P
 from linkstats.operators import quality as Q
-from linkstats.operators import related, site_metrics
 from linkstats.plans.archive import stored_pages
 from linkstats.plans.common import tables
 from linkstats.plans.reports import host_link_edges
