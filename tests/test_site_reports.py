@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from statistics import median
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkstats.functions.addresses import reference_parts, web_address
 from linkstats.operators import frontier, related, site_metrics
+from linkstats.sources.warc import member_metadata
 
 # The examples of RFC 3986, section 5.4, that stay on http.
 EXAMPLES = {
@@ -85,3 +87,14 @@ def test_anchors_and_load_times(spark):
     links = spark.createDataFrame([("a", 4, 3, 2, 1)], "host string, n_links bigint, n_hosts bigint, n_domains bigint, n_countries bigint")
     report = site_metrics.website_seo_report(ranks, links, site_metrics.top_anchors(anchors), site_metrics.load_times(times))
     assert {tuple(r) for r in report.collect()} == {("a", 4, 3, 2, 1, 0.6, "x", None), ("z", 0, 0, 0, 0, 0.4, None, None)}
+
+
+def test_metadata_is_read_from_whole_records_only():
+    def member(kind, payload, fill=""):
+        head = f"WARC/1.0\r\nX-Fill: {fill}\r\nWARC-Type: {kind}\r\nWARC-Target-URI: http://a.test/\r\nContent-Length: {len(payload)}\r\n\r\n"
+        return gzip.compress(head.encode() + payload + b"\r\n\r\n")
+
+    whole = member("metadata", b"fetchTimeMs: 5\xff\r\n")
+    assert member_metadata(whole) == [("http://a.test/", "fetchTimeMs: 5\r\n")]
+    assert member_metadata(member("metadata", b"x", fill="f" * 9000)) == [("http://a.test/", "x")]
+    assert [member_metadata(m) for m in (member("response", b"metadata"), whole[:-9], b"junk", b"")] == [[]] * 4
