@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from linkstats.sources.workspace import checkpoint_root
 
+#: Sites that link to more websites than this are busy.
+BUSY = 1_000
+
 
 def related_websites(edges: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """The ``k`` websites most like each one: website, rank, related, n_shared, similarity.
@@ -16,35 +19,51 @@ def related_websites(edges: DataFrame, k: int = 10, min_shared: int = 3) -> Data
     similarity is the share of those among all sites that link to either. Ties
     go to the smaller name.
 
-    Sites that link to very many websites would pair them all. But the rarest
-    site that two related websites share is never among the ``min_shared - 1``
-    busiest sites of either one, so those are left out when pairs are looked
-    for, and only pairs that are found are counted in full.
+    Pairs are counted over the sites that are not busy. They travel as one list
+    per website and linking site, and are only told apart where they are
+    counted. Busy sites would pair very many websites, so each website keeps a
+    list of those linking to it, and the lists of a pair are compared instead.
+    Pairs that share busy sites alone are looked for too: the rarest one they
+    share is never among the ``min_shared - 1`` busiest of either website.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be 1 or more")
     checkpoint_root(edges.sparkSession)
     links = edges.where("source != '' and target != ''").select("source", "target").distinct().checkpoint()
     sizes = links.groupBy("target").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared)
-    busy = links.join(sizes, "target").groupBy("source").agg(F.count("*").alias("fans"))
-    placed = links.join(sizes, "target").join(busy, "source").checkpoint()
-    busiest = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("fans"), F.desc("source")))
-    left_out = placed.withColumn("_place", busiest).where(F.col("_place") < min_shared).select("source", "target")
-    rare = placed.join(left_out, ["source", "target"], "left_anti").select("source", F.struct("n", "target").alias("site"))
-    pairs = (
-        rare.withColumnRenamed("site", "a").join(rare.withColumnRenamed("site", "b"), "source").where("a < b").select("a", "b").distinct()
+    # Numbers in the order of the names
+    sites = sizes.orderBy("target").select(F.monotonically_increasing_id().alias("site"), "target", "n").checkpoint()
+    placed = links.join(sites.select("site", "target"), "target").select("source", "site")
+    fans = placed.groupBy("source").agg(F.count("*").alias("fans"))
+    placed = placed.join(fans, "source").checkpoint()
+
+    busiest = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("fans"), F.desc("source")))
+    busy = placed.where(F.col("fans") > BUSY).withColumn("place", busiest).checkpoint()
+    busy_lists = busy.groupBy("site").agg(F.collect_list("source").alias("busy"))
+    counted = placed.where(F.col("fans") <= BUSY).select("source", "site", F.lit(1).alias("counts"))
+    rare = busy.where(F.col("place") >= min_shared).select("source", "site", F.lit(0).alias("counts"))
+    lists = counted.union(rare).groupBy("source", "counts").agg(F.sort_array(F.collect_list("site")).alias("sites"))
+    later = lists.select("counts", "sites", F.posexplode("sites").alias("at", "a")).select(
+        "a", "counts", F.slice("sites", F.col("at") + 2, F.size("sites")).alias("others")
     )
-    # a has no more linking sites than b
+    pairs = later.repartition("a").select("a", "counts", F.explode("others").alias("b")).groupBy("a", "b").agg(F.sum("counts").alias("n"))
+
+    about = sites.join(busy_lists, "site", "left").select("site", "n", "busy")
+    of = lambda end: about.select(F.col("site").alias(end), F.col("n").alias(f"n_{end}"), F.col("busy").alias(f"busy_{end}"))
+    both_busy = F.size(F.array_intersect("busy_a", "busy_b"))
+    n_shared = F.col("n") + F.when(F.col("busy_a").isNotNull() & F.col("busy_b").isNotNull(), both_busy).otherwise(0)
     shared = (
-        pairs.join(placed.select("source", F.col("target").alias("_a")), F.col("a.target") == F.col("_a"))
-        .join(placed.select(F.col("source").alias("_source"), F.col("target").alias("_b")), (F.col("b.target") == F.col("_b")) & (F.col("source") == F.col("_source")))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_shared"))
+        pairs.join(of("a"), "a")
+        .where(F.col("n") + F.when(F.col("busy_a").isNull(), 0).otherwise(F.size("busy_a")) >= min_shared)
+        .join(of("b"), "b")
+        .select("a", "b", n_shared.alias("n_shared"), (F.col("n_a") + F.col("n_b")).alias("n_both"))
         .where(F.col("n_shared") >= min_shared)
-        .withColumn("similarity", F.col("n_shared") / (F.col("a.n") + F.col("b.n") - F.col("n_shared")))
+        .select("a", "b", "n_shared", (F.col("n_shared") / (F.col("n_both") - F.col("n_shared"))).alias("similarity"))
         .checkpoint()
     )
-    way = lambda one, other: shared.select(F.col(f"{one}.target").alias("website"), F.col(f"{other}.target").alias("related"), "n_shared", "similarity")
-    rank = F.row_number().over(Window.partitionBy("website").orderBy(F.desc("similarity"), "related"))
+    way = lambda one, other: shared.select(F.col(one).alias("one"), F.col(other).alias("other"), "n_shared", "similarity")
+    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("similarity"), "other"))
     ranked = way("a", "b").union(way("b", "a")).withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("website", "rank", "related", "n_shared", "similarity")
+    name = lambda end, column: sites.select(F.col("site").alias(end), F.col("target").alias(column))
+    named = ranked.join(name("one", "website"), "one").join(name("other", "related"), "other")
+    return named.select("website", "rank", "related", "n_shared", "similarity")

@@ -65,6 +65,15 @@ def test_related_websites_equal_all_pairs(spark, min_shared):
     assert sorted(tuple(r) for r in related.related_websites(df, 4, min_shared).collect()) == sorted(want)
 
 
+@pytest.mark.parametrize("busy", [2, 12])
+def test_busy_sites_count_in_likeness(spark, monkeypatch, busy):
+    rows = [(f"s{i}", f"w{j}") for i in range(12) for j in range(20) if (i * j + j) % (i + 2) < 2]
+    df = spark.createDataFrame(rows, "source string, target string")
+    want = sorted(tuple(r) for r in related.related_websites(df).collect())
+    monkeypatch.setattr(related, "BUSY", busy)
+    assert want and sorted(tuple(r) for r in related.related_websites(df).collect()) == want
+
+
 def test_independent_links_leave_out_a_sites_own_domain(spark):
     edges = spark.createDataFrame(
         [("www.a.test", "b.test", 2), ("x.a.test", "b.test", 3), ("c.test", "b.test", 1), ("", "b.test", 9), ("www.b.test", "b.test", 5), ("a.test", "www.a.test", 4)],
