@@ -5,7 +5,12 @@ carry most of their variance. Two tiles of vectors are compared on the leading
 dimensions first. The lengths of what remains bound the rest of each product,
 so rows and columns that cannot reach the threshold drop out early, and most
 pairs of tiles end after the first dimensions. What is left is computed in
-full. A tile pair returns counts and one tree per group, never its pairs.
+full.
+
+Tasks compare two blocks of many tiles each. Every block travels once for each
+block it meets, so blocks are as large as a task's memory allows, and vectors
+travel as they were given and are turned where they are compared. A pair of
+blocks returns counts and one tree per group, never its pairs.
 """
 
 from __future__ import annotations
@@ -23,22 +28,28 @@ from linkstats.sources.workspace import checkpoint_root
 
 THRESHOLD = 0.9
 TILE_ROWS = 2_000
+#: Bytes of the vectors of a block, in double precision.
+BLOCK_BYTES = 16 << 20
+#: Smaller tables are cut into this many blocks, so that there is work for many tasks.
+LEAST_BLOCKS = 12
 SAMPLE_VECTORS = 10_000
 
 
-def _rotator(axes: np.ndarray, bounds: np.ndarray) -> Callable:
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _turned(x: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length one, along ``axes``."""
+    x = x / np.abs(x).max(1, keepdims=True)
+    x /= np.sqrt((x * x).sum(1, keepdims=True))
+    return x @ axes
+
+
+def _placer(axis: np.ndarray, bounds: np.ndarray) -> Callable:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = matrix(batch["vector"])
-            if not len(x):
-                continue
-            x /= np.abs(x).max(1, keepdims=True)
-            x /= np.sqrt((x * x).sum(1, keepdims=True))
-            slab = np.searchsorted(bounds, x @ axes[:, 0]).astype(np.int32)
-            flat = pa.array((x @ axes).ravel())
-            turned = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, x.shape[1], dtype=np.int32)), flat)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(slab), turned], ["id", "slab", "vector"])
-    return rotate
+            if len(batch):
+                first = _turned(matrix(batch["vector"]), axis[:, None])[:, 0]
+                slab = np.searchsorted(bounds, first).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch["id"], pa.array(slab), pa.array(first), batch["vector"]], ["id", "slab", "first", "vector"])
+    return place
 
 
 def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,29 +86,49 @@ def _trees(hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.flatnonzero(rows), np.flatnonzero(columns)
 
 
-def _compare(threshold: float) -> Callable:
+def _least_reached(n: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that links reach."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[source], label[target])
+        new = label.copy()
+        for end in (source, target):
+            np.minimum.at(new, end, low)
+            np.minimum.at(new, label[end], low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _compare(axes: np.ndarray, threshold: float, reach: float) -> Callable:
     def compare(table: pa.Table) -> pa.Table:
-        ids, x, side = np.asarray(table["id"]), matrix(table["vector"]), np.asarray(table["side"])
-        own = not (side == 1).any() and table["same"][0].as_py()
-        left = np.flatnonzero(side == 0)
-        right = left if own else np.flatnonzero(side == 1)
-        source, target, count = [], [], []
-        if len(left) and len(right):
-            rows, columns, hits = linked(x[left], x[right], threshold)
-            if own:
-                hits &= left[rows][:, None] != right[columns][None, :]
-            found = [(left[rows], hits.sum(1))] + ([] if own else [(right[columns], hits.sum(0))])
-            for at, n in found:
-                source.append(ids[at[n > 0]])
-                target.append(ids[at[n > 0]])
-                count.append(n[n > 0])
-            for r, c in _trees(hits):
-                group = np.unique(ids[np.concatenate([left[rows[r]], right[columns[c]]])])
-                source.append(np.full(len(group) - 1, group[0]))
-                target.append(group[1:])
-                count.append(np.zeros(len(group) - 1, np.int64))
-        join = lambda parts: np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64)
-        return pa.table({"source": join(source), "target": join(target), "n": join(count)})
+        side = np.asarray(table["side"])
+        own = table["same"][0].as_py()
+        ids, x = np.asarray(table["id"]), _turned(matrix(table["vector"]), axes)
+        order = np.lexsort((x[:, 0], side))
+        ids, x, side = ids[order], x[order], side[order]
+        tiles = [np.arange(i, min(i + TILE_ROWS, end)) for start, end in ((0, (side == 0).sum()), ((side == 0).sum(), len(side))) for i in range(start, end, TILE_ROWS)]
+        count, source, target = np.zeros(len(ids), np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i, left in enumerate(tiles):
+            for right in tiles[i:]:
+                if not own and side[left[0]] == side[right[0]] or x[right[0], 0] > x[left[-1], 0] + reach or x[left[0], 0] > x[right[-1], 0] + reach:
+                    continue
+                rows, columns, hits = linked(x[left], x[right], threshold)
+                rows, columns = left[rows], right[columns]
+                if left[0] == right[0]:
+                    hits &= rows[:, None] != columns[None, :]
+                else:
+                    count[columns] += hits.sum(0)
+                count[rows] += hits.sum(1)
+                for r, c in _trees(hits):
+                    group = np.unique(np.concatenate([rows[r], columns[c]]))
+                    source.append(np.full(len(group) - 1, group[0]))
+                    target.append(group[1:])
+        label = _least_reached(len(ids), np.concatenate(source), np.concatenate(target))
+        some, tied = np.flatnonzero(count), np.flatnonzero(label != np.arange(len(ids)))
+        join = lambda *parts: np.concatenate(parts).astype(np.int64)
+        return pa.table({"source": join(ids[some], ids[label[tied]]), "target": join(ids[some], ids[tied]), "n": join(count[some], np.zeros(len(tied)))})
     return compare
 
 
@@ -123,14 +154,15 @@ def embedding_links(rows: DataFrame, threshold: float = THRESHOLD, id_col: str =
         return ids.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     sample /= np.sqrt((sample**2).sum(1, keepdims=True))
     axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1].copy()
-    slabs = -(-n // TILE_ROWS)
+    rows_each = max(TILE_ROWS, min(n // LEAST_BLOCKS, BLOCK_BYTES // (8 * len(axes))))
+    slabs = -(-n // rows_each)
     bounds = np.quantile(sample @ axes[:, 0], np.arange(1, slabs) / slabs) if slabs > 1 else np.zeros(0)
-    turned = vectors.mapInArrow(_rotator(axes, bounds), "id bigint, slab int, vector array<double>").checkpoint()
+    given = vectors.schema["vector"].dataType.simpleString()
+    placed = vectors.mapInArrow(_placer(axes[:, 0], bounds), f"id bigint, slab int, first double, vector {given}").checkpoint()
 
-    first = F.element_at("vector", 1)
-    edges = turned.groupBy("slab").agg(F.count("*").alias("n"), F.min(first).alias("low"), F.max(first).alias("high"))
-    tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / (2 * TILE_ROWS)).cast("int") - 1))
-    tiles = edges.select("slab", tile.alias("part"), "low", "high", F.ceil(F.col("n") / (2 * TILE_ROWS)).cast("int").alias("parts")).checkpoint()
+    edges = placed.groupBy("slab").agg(F.count("*").alias("n"), F.min("first").alias("low"), F.max("first").alias("high"))
+    parts = F.ceil(F.col("n") / (2 * rows_each)).cast("int")
+    tiles = edges.select("slab", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "low", "high", parts.alias("parts")).checkpoint()
     # Unit vectors with this cosine are no farther apart than this in any one dimension.
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
     other = tiles.select(*[F.col(c).alias(f"{c}_b") for c in ("slab", "part", "low", "high")])
@@ -143,10 +175,11 @@ def embedding_links(rows: DataFrame, threshold: float = THRESHOLD, id_col: str =
     uses = pairs.select(*key, F.col("slab").alias("of"), F.col("part").alias("of_part"), F.lit(0).alias("side")).union(
         pairs.where("not same").select(*key, F.col("slab_b"), F.col("part_b"), F.lit(1))
     )
-    placed = turned.join(tiles.select("slab", "parts").distinct(), "slab").select(
+    blocks = placed.join(tiles.select("slab", "parts").distinct(), "slab").select(
         F.col("slab").alias("of"), F.pmod(F.xxhash64("id"), "parts").cast("int").alias("of_part"), "id", "vector"
     )
-    found = placed.join(uses, ["of", "of_part"]).groupBy(*key[:4]).applyInArrow(_compare(threshold), "source bigint, target bigint, n bigint").checkpoint()
+    compared = blocks.join(uses, ["of", "of_part"]).groupBy(*key[:4]).applyInArrow(_compare(axes, threshold, reach), "source bigint, target bigint, n bigint")
+    found = compared.checkpoint()
     links = found.where("n > 0").groupBy(F.col("source").alias("id")).agg(F.sum("n").alias("n_links"))
     labels = component_labels(found.where("n = 0")).withColumnRenamed("node", "id")
     component = F.coalesce("component", "id")

@@ -37,6 +37,17 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_blocks_of_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "TILE_ROWS", 15)
+    monkeypatch.setattr(embedding_duplicates, "LEAST_BLOCKS", 3)
+    rng = np.random.default_rng(2)
+    chain = np.cumsum(rng.normal(size=(120, 8)) * 0.25, 0) + 1
+    x = np.concatenate([chain, np.repeat(chain[5:6], 70, 0), rng.normal(size=(60, 8))])
+    ids = [int(i) for i in rng.permutation(len(x))]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x, strict=True)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in embedding_links(df).collect()} == _brute(ids, x)
+
+
 def test_no_vectors(spark):
     df = spark.createDataFrame([(1, None, 0)], SCHEMA)
     assert [tuple(r) for r in embedding_links(df).collect()] == [(1, 0, 1, True)]
