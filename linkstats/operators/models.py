@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,7 +117,9 @@ def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str, held
     predicted, confidence and split ('train', 'holdout' or 'unlabeled').
     ``held`` says which rows to hold out, by default a share chosen by hash.
     The joined training table is checkpointed once, so the passes of the
-    fit read it instead of recomputing the features.
+    fit read it instead of recomputing the features. Buckets that no training
+    row fills carry no weight, so the fit leaves them out: what each of its
+    steps sends grows with the buckets in use.
     """
     keep = labels.columns
     data = labels.join(features, "key", "left").withColumn(
@@ -138,8 +140,11 @@ def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str, held
     indexer = StringIndexer(inputCol=label_col, outputCol="y", handleInvalid="skip")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES)
     idf = IDF(inputCol="tf", outputCol="x")
-    lr = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", maxIter=60, regParam=0.02)
-    model = Pipeline(stages=[indexer, tf, idf, lr]).fit(train)
+    weights = Pipeline(stages=[tf, idf]).fit(train)
+    filled = [i for i, n in enumerate(weights.stages[1].docFreq) if n] or [0]
+    used = VectorSlicer(inputCol="x", outputCol="used", indices=filled)
+    lr = LogisticRegression(featuresCol="used", labelCol="y", family="multinomial", maxIter=60, regParam=0.02)
+    model = Pipeline(stages=[indexer, weights, used, lr]).fit(train)
     names = model.stages[0].labels
     scoring = model.stages[1:]
     scored = data

@@ -44,6 +44,22 @@ def test_category_model_learns_paths(spark):
     assert unlabeled.where(F.col("predicted").isNull()).count() == 0
 
 
+def test_fit_leaves_out_buckets_without_words(spark, monkeypatch):
+    sizes = []
+
+    class Watched(M.LogisticRegression):
+        def _fit(self, dataset):
+            sizes.append(dataset.first()[self.getFeaturesCol()].size)
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(M, "LogisticRegression", Watched)
+    sites = [(f"k{i}", None if i == 7 else "ab"[i % 2], [f"side{i % 2}", str(i % 5)]) for i in range(60)]
+    df = spark.createDataFrame(sites, "key string, label string, terms array<string>")
+    found = M.fit_and_predict(df.select("key", "terms"), df.select("key", "label"), "label", F.col("key") == "k8")
+    assert {r.key: r.predicted for r in found.collect()} == {k: "ab"[i % 2] for i, (k, *_) in enumerate(sites)}
+    assert sizes == [7]
+
+
 def test_hashed_features_bounded(spark):
     """A key with many occurrences of one token keeps one bucket, weighted
     by the log of its count."""
