@@ -10,6 +10,7 @@ from linkstats.operators import models as M
 from linkstats.plans.common import out_folder, tables
 from linkstats.plans.links import website_link_counts
 from linkstats.plans.reports import host_link_edges
+from linkstats.sources.workspace import checkpoint_root
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def website_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     counts = website_link_counts(spark, data_dir)
     labels = _keyed(E.website_country(counts, t.host_ips, t.ip_networks))
-    edges = host_link_edges(spark, data_dir)
+    checkpoint_root(spark)
+    edges = host_link_edges(spark, data_dir).checkpoint()  # read three times below
     sources = edges.select(F.col("source").alias("website")).distinct()
     source_country = (
         E.website_country(sources, t.host_ips, t.ip_networks)
