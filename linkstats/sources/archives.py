@@ -205,7 +205,7 @@ def _decoder(pass_cols: list[str], content_col: str, partial: bool, keep_empty:
 
     def run(batches):
         for batch in batches:
-            contents = batch.column(content_col).to_pylist()
+            contents = batch.column(content_col)
             passthrough = batch.select(pass_cols) if pass_cols else None
             idx: list[int] = []
             cols: dict[str, list] = {f.name: [] for f in out_schema_fields}
@@ -220,7 +220,8 @@ def _decoder(pass_cols: list[str], content_col: str, partial: bool, keep_empty:
                     names = list(pass_cols) + names
                 return pa.RecordBatch.from_arrays(arrays, names=names)
 
-            for i, data in enumerate(contents):
+            for i in range(len(contents)):
+                data = contents[i].as_py()  # one at a time, as a batch may hold thousands of long ones
                 if data is None:
                     if keep_empty:
                         idx.append(i)
