@@ -98,13 +98,14 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_tile(table: pa.Table) -> pa.Table:
-    """Link texts of a tile that belong to different components, until all that are alike are joined."""
+    """Link the components of a tile that hold texts alike, until all such components are joined."""
     table = table.combine_chunks()
     keys = _sets(table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string()))
     row, element = (keys >> _ID_BITS).astype(np.int64), np.unique(keys & _ID_MASK, return_inverse=True)[1]
     sizes = np.bincount(row, minlength=table.num_rows)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    _, group = np.unique(np.array(table["component"].to_pylist(), dtype=object), return_inverse=True)
+    component = np.array(table["component"].to_pylist(), dtype=object)
+    _, group = np.unique(component, return_inverse=True)
     probe = np.array(table["probe"].to_pylist(), bool)
     seen, links = np.zeros(int(element.max(initial=0)) + 1, bool), []
     for i in np.flatnonzero(probe):
@@ -118,15 +119,14 @@ def _compare_tile(table: pa.Table) -> pa.Table:
             if group[j] != group[i]:
                 links.append((int(i), int(j)))
                 group[group == group[j]] = group[i]
-    digest = table["digest"]
     return pa.table({
-        "source": pa.array([digest[i].as_py() for i, _ in links], pa.string()),
-        "target": pa.array([digest[j].as_py() for _, j in links], pa.string()),
+        "source": pa.array([component[i] for i, _ in links], pa.string()),
+        "target": pa.array([component[j] for _, j in links], pa.string()),
     })
 
 
 def _links_within(members: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Links between texts of a band's group that its leader did not join.
+    """Links between components whose texts meet in a band's group but were not joined by its leader.
 
     members: band, digest, component, of groups of three or more. Texts
     outside the leader's component are compared with the whole group in
@@ -151,7 +151,7 @@ def _links_within(members: DataFrame, texts: DataFrame) -> DataFrame | None:
         return None
     tile = F.pmod(F.xxhash64("digest"), "tiles").cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    rows = members.join(groups, "band").withColumn("tile", tile)
+    rows = members.join(groups, "band").withColumn("tile", tile).checkpoint()  # read three times below
     outside = F.col("component") != F.col("main")
     used = rows.where(outside).select("band", F.col("tile").alias("i")).distinct()
     sides = (
@@ -165,7 +165,7 @@ def _links_within(members: DataFrame, texts: DataFrame) -> DataFrame | None:
     )
     return (
         sides.join(texts, "digest")
-        .select("band", "i", "j", "digest", "component", "probe", "text")
+        .select("band", "i", "j", "component", "probe", "text")
         .groupBy("band", "i", "j")
         .applyInArrow(_compare_tile, "source string, target string")
     )
@@ -176,11 +176,11 @@ def _digest(text: Column) -> Column:
     return F.when(text.rlike(r"[^ \t-\r]"), F.md5(text))
 
 
-def _text_classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Every row's id and text digest, and for each digest the class of near-duplicates it belongs to.
+def _text_classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's id and text digest, the component of near-duplicates of each digest, and the classes these form.
 
-    The classes hold digest, class_size, class_id, and first: id and digest of
-    the row that stands for the class, which has its smallest id.
+    The classes hold component, class_size, and first: id and digest of the
+    row that stands for the class, which has its smallest id.
     """
     checkpoint_root(docs.sparkSession)
     text = F.col(text_col)
@@ -212,17 +212,17 @@ def _text_classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
         .mapInArrow(_verify, "source string, target string")
         .checkpoint()
     )
-    labels = component_labels(links)
+    labels = component_labels(links).checkpoint()
     named = F.coalesce("component", "digest").alias("component")
     members = grouped.where("size > 2").join(labels.withColumnRenamed("node", "digest"), "digest", "left")
     more = _links_within(members.select("band", "digest", named), texts)
-    if more is not None:
-        labels = component_labels(links.union(more))
     joined = copies.join(labels.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "id", "n", named)
+    if more is not None:  # these join whole components, so the links within them need not be followed again
+        whole = component_labels(more).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        joined = joined.join(whole, "component", "left").withColumn("component", F.coalesce("whole", "component")).drop("whole")
+    joined = joined.checkpoint()
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
-    classes = joined.groupBy("component").agg(first, F.sum("n").alias("class_size"))
-    classes = joined.join(classes, "component").select("digest", "class_size", "first", F.col("first.id").alias("class_id"))
-    return prints, classes
+    return prints, joined.select("digest", "component"), joined.groupBy("component").agg(first, F.sum("n").alias("class_size"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,7 +239,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     id is kept only where its class has no other. Other columns are ignored.
     With probability below 0.001 a pair just at the limit shares no band.
     """
-    prints, classes = _text_classes(docs, id_col, text_col)
+    prints, components, classes = _text_classes(docs, id_col, text_col)
+    classes = components.join(classes, "component").select("digest", "class_size", "first", F.col("first.id").alias("class_id"))
     alone = F.col("first").isNull()
     return prints.join(classes, "digest", "left").select(
         F.col("id").alias(id_col),
@@ -256,8 +257,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     as largest. Which one stays of rows that share id and text is open. Rows
     whose text has no words all stay.
     """
-    _, classes = _text_classes(docs, id_col, text_col)
-    first = classes.select(F.col("first.digest").alias("of"), F.col("first.id").alias("of_id")).distinct()
+    *_, classes = _text_classes(docs, id_col, text_col)
+    first = classes.select(F.col("first.digest").alias("of"), F.col("first.id").alias("of_id"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _digest(F.col(text_col)).alias("digest"))
     kept = rows.join(first, (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col("of_id")), "left_semi")
     return kept.dropDuplicates(["digest", "id"]).union(rows.where("digest is null")).select("row.*")

@@ -21,7 +21,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes, so the number of rounds grows
     with the logarithm of the graph's size and not with its longest path.
     Nodes with very many neighbours only meet partial aggregates and joins
-    that adaptive execution splits. Rounds are checkpointed.
+    that adaptive execution splits. Rounds are checkpointed. Later rounds are
+    small; their joins merge sorted rows all the same, as each broadcast table
+    would stay in the driver's memory for a while.
     """
     checkpoint_root(edges.sparkSession)
     left = (
@@ -43,8 +45,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
         )
         moves.append(move)
         left = (
-            left.join(move.select(F.col("node").alias("source"), F.col("to").alias("a")), "source")
-            .join(move.select(F.col("node").alias("target"), F.col("to").alias("b")), "target")
+            left.join(move.select(F.col("node").alias("source"), F.col("to").alias("a")).hint("merge"), "source")
+            .join(move.select(F.col("node").alias("target"), F.col("to").alias("b")).hint("merge"), "target")
             .where("a != b")
             .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
             .distinct()
@@ -56,7 +58,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     labels = moves.pop()
     while moves:
         last = labels.select(F.col("node").alias("to"), F.col("to").alias("end"))
-        labels = moves.pop().join(last, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+        labels = moves.pop().join(last.hint("merge"), "to", "left").select("node", F.coalesce("end", "to").alias("to"))
     labels = labels.checkpoint()
     least = labels.groupBy("to").agg(F.min("node").alias("component"))
-    return labels.join(least, "to").select("node", "component")
+    return labels.join(least.hint("merge"), "to").select("node", "component")

@@ -31,3 +31,9 @@ def test_paths_stars_loops_and_repeats(spark):
 
 def test_no_edges(spark):
     assert component_labels(spark.createDataFrame([], "source string, target string")).count() == 0
+
+
+def test_no_joined_table_is_sent_to_the_driver(spark):
+    labels = component_labels(spark.createDataFrame([(i, i + 1) for i in range(20)], "source long, target long"))
+    assert labels.count() == 21 and {r.component for r in labels.collect()} == {0}
+    assert "Broadcast" not in labels._jdf.queryExecution().executedPlan().toString()
