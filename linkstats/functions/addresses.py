@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from linkstats.functions import urls
 
-# The parts of any reference: scheme with ':', authority with '//', path, and query with '?'.
-_PARTS = r"(?s)^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?"
+# The parts of any reference: scheme with ':', authority with '//', path, and query with '?'. A fragment may follow.
+_PARTS = r"(?s)^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(?:#.*)?\z"
 _OUTER = "".join(map(chr, range(0x21)))
 
 
 def reference_parts(link: Column) -> Column:
-    """Scheme, authority, path and query of a link, each with its mark, '' where
-    absent. Tabs and line ends do not count, nor do control characters and
-    spaces at the ends. The fragment is left out."""
+    """Scheme, authority, path and query of a link as an array, each with its
+    mark, '' where absent. Tabs and line ends do not count, nor do control
+    characters and spaces at the ends. The fragment is left out."""
     text = F.btrim(urls.strip_tab_cr_lf(link), F.lit(_OUTER))
-    return F.struct(*[F.regexp_extract(text, _PARTS, i + 1).alias(n) for i, n in enumerate(("scheme", "authority", "path", "query"))])
+    return F.split(F.regexp_replace(text, _PARTS, "$1\n$2\n$3\n$4"), "\n", -1)  # no line end is left in the text
 
 
 def without_dots(path: Column) -> Column:
@@ -39,6 +39,7 @@ def web_address(link: Column, page: Column) -> Column:
     Scheme and authority are in lower case, an empty path is '/', and there is
     no fragment. Authorities that are empty or hold a lone bracket lead nowhere.
     """
+    link, page = ({n: parts[i] for i, n in enumerate(("scheme", "authority", "path", "query"))} for parts in (link, page))
     own_scheme, own_host = link["scheme"] != "", link["authority"] != ""
     scheme = F.lower(F.when(own_scheme, link["scheme"]).otherwise(page["scheme"]))
     host = F.lower(F.when(own_scheme | own_host, link["authority"]).otherwise(page["authority"]))

@@ -15,18 +15,19 @@ from linkstats.functions import urls
 SCOPES = ("bad_page", "malformed", "no_authority", "internal", "external")
 
 
-def href_extract(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
+def href_extract(pages: DataFrame, html_col: str = "html", url_col: str = "url", keep_empty: bool = False) -> DataFrame:
     """One row per href value of each page, in order, duplicates included.
 
     All page columns but the HTML are passed through; ``url`` is renamed
     ``page_url``; ``pos`` numbers the matches of a page from 0. Pages
-    without a match give no row.
+    without a match give no row, or with ``keep_empty`` one without pos and link.
     """
     keep = [c for c in pages.columns if c not in (html_col, url_col)]
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return pages.select(
         *keep,
         F.col(url_col).alias("page_url"),
-        F.posexplode(urls.href_values(F.col(html_col))).alias("pos", "link"),
+        explode(urls.href_values(F.col(html_col))).alias("pos", "link"),
     )
 
 

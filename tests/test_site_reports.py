@@ -47,6 +47,13 @@ def test_frontier_counts_links_pages_and_hosts(spark):
     assert frontier.crawl_frontier(pages.limit(0), captured.limit(0)).count() == 0
 
 
+def test_frontier_leaves_out_the_pages_themselves(spark):
+    rows = [("http://A.test#top", "<a href=/new><a href=http://b.test/p?q>"), ("http://b.test/p?q", "<a href=//a.test><a href=/new>"), ("http://c.test/", "")]
+    pages = spark.createDataFrame([*rows, (None, "<a href=http://c.test>"), ("http://d.test/", "<a href=http://c.test>")], "url string, html string")
+    got = {tuple(r) for r in frontier.crawl_frontier(pages, pages.select("url").limit(0)).collect()}
+    assert got == {("http://a.test/new", 1, 1, 1), ("http://b.test/new", 1, 1, 1)}
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_related_websites_equal_all_pairs(spark, min_shared):
     rng = random.Random(3)
