@@ -15,14 +15,14 @@ held out by a hash of the website name to measure accuracy.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstats.functions import urls
-from linkstats.sources.workspace import checkpoint_root
+from linkstats.sources.workspace import checkpoint_root, fresh_dir
 
 FEATURES = 1 << 16
 
@@ -146,7 +146,10 @@ def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str, held
     lr = LogisticRegression(featuresCol="used", labelCol="y", family="multinomial", maxIter=60, regParam=0.02)
     model = Pipeline(stages=[indexer, weights, used, lr]).fit(train)
     names = model.stages[0].labels
-    scoring = model.stages[1:]
+    # A fitted model of two labels refers to the session, which tasks cannot receive once a job was observed; a stored one does not.
+    stored = fresh_dir(data.sparkSession, "label-model")
+    model.stages[-1].save(stored)
+    scoring = [*model.stages[1:-1], LogisticRegressionModel.load(stored)]
     scored = data
     for stage in scoring:
         scored = stage.transform(scored)

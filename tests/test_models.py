@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from linkstats.operators import models as M
@@ -60,6 +61,13 @@ def test_fit_leaves_out_buckets_without_words(spark, monkeypatch):
     assert sizes == [7]
 
 
+def test_two_labels_after_an_observed_job(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    df = spark.createDataFrame([(f"k{i}", "ab"[i % 2], [f"side{i % 2}"]) for i in range(20)], "key string, label string, terms array<string>")
+    found = M.fit_and_predict(df.select("key", "terms"), df.select("key", "label"), "label").collect()
+    assert all(r.predicted == r.label for r in found)
+
+
 def test_hashed_features_bounded(spark):
     """A key with many occurrences of one token keeps one bucket, weighted
     by the log of its count."""
