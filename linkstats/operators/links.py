@@ -50,10 +50,9 @@ def link_scope(hrefs: DataFrame) -> DataFrame:
     not.
     """
     pa_ = urls.authority(F.coalesce(F.col("page_url"), F.lit("")))
-    la = urls.authority(F.col("link"))
-    return hrefs.withColumn("page_authority", pa_).withColumn("link_authority", la).withColumn(
-        "scope", scope_of(F.col("page_authority"), F.col("link_authority"))
-    )
+    both = F.struct(pa_.alias("page_authority"), urls.authority(F.col("link")).alias("link_authority"))
+    # Behind a generator of one row, so that the scope and filters on it read the authorities instead of repeating their patterns.
+    return hrefs.select("*", F.inline(F.array(both))).withColumn("scope", scope_of(F.col("page_authority"), F.col("link_authority")))
 
 
 def page_external_links(scoped: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ held out by a hash of the website name to measure accuracy.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, VectorSlicer
@@ -29,6 +32,9 @@ FEATURES = 1 << 16
 # One website in this many of the labelled ones is held out of training.
 HOLDOUT_EVERY = 5
 
+# The most training rows that one task of the fit is dealt.
+ROWS_PER_TASK = 1 << 17
+
 _WORD = r"[^a-z0-9]+"
 
 
@@ -53,7 +59,9 @@ def link_path_tokens(links: DataFrame) -> DataFrame:
     to each website, one row per occurrence."""
     site = F.lower(urls.website(F.col("link")))
     rest = F.regexp_extract(F.col("link"), r"https?://[^/]*(/.*)?$", 1)
-    return links.select(site.alias("key"), F.explode(_words(rest, "p:")).alias("token")).where(F.col("key") != "")
+    keyed = links.select("link", F.explode(F.array(site)).alias("key"))  # a generator, so that the site is found once per link, not per word
+    words = keyed.where(F.col("key") != "").select("key", F.explode(F.split(F.lower(rest), _WORD)).alias("word"))
+    return words.where(F.length("word") >= 2).select("key", F.concat(F.lit("p:"), "word").alias("token"))
 
 
 def linking_site_tokens(edges: DataFrame, source_labels: DataFrame | None = None) -> DataFrame:
@@ -76,8 +84,8 @@ def hashed_features(tokens: DataFrame) -> DataFrame:
     bucket = F.pmod(F.xxhash64("token"), F.lit(FEATURES))
     counted = tokens.groupBy("key", bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"))
     weight = (F.floor(F.log2(F.col("n"))) + 1).cast("int")
-    reps = counted.select("key", F.explode(F.array_repeat(F.col("b").cast("string"), weight)).alias("b"))
-    return reps.groupBy("key").agg(F.collect_list("b").alias("terms"))
+    terms = F.flatten(F.collect_list(F.array_repeat(F.col("b").cast("string"), weight)))
+    return counted.groupBy("key").agg(terms.alias("terms"))
 
 
 def profile_words(profiles: DataFrame) -> DataFrame:
@@ -116,10 +124,13 @@ def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str, held
     (NULL when unknown) and any other columns, which pass through. Adds
     predicted, confidence and split ('train', 'holdout' or 'unlabeled').
     ``held`` says which rows to hold out, by default a share chosen by hash.
-    The joined training table is checkpointed once, so the passes of the
-    fit read it instead of recomputing the features. Buckets that no training
-    row fills carry no weight, so the fit leaves them out: what each of its
-    steps sends grows with the buckets in use.
+    The joined table is checkpointed once, with its terms counted per bucket,
+    so the passes of the fit and the prediction read these counts instead of
+    making them again. Each step of the fit sends all weights once per task
+    and takes as long as its largest task, so the training rows are kept dealt
+    evenly to one task per core, or to more from ``ROWS_PER_TASK`` rows a
+    task. Buckets that no training row fills carry no weight, so the fit
+    leaves them out: what each of its steps sends grows with the buckets in use.
     """
     keep = labels.columns
     data = labels.join(features, "key", "left").withColumn(
@@ -129,22 +140,24 @@ def fit_and_predict(features: DataFrame, labels: DataFrame, label_col: str, held
         held = F.pmod(F.xxhash64(F.col("key"), F.lit("holdout")), F.lit(HOLDOUT_EVERY)) == 0
     split = F.when(F.col(label_col).isNull(), "unlabeled").when(held, "holdout").otherwise("train")
     checkpoint_root(data.sparkSession)
-    data = data.withColumn("split", split).checkpoint(eager=True)
-    train = data.where(F.col("split") == "train")
-    known = train.select(label_col).distinct().limit(2).collect()
-    if len(known) < 2:
-        only = F.lit(known[0][0] if known else None).cast("string")
+    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES)
+    data = tf.transform(data.withColumn("split", split)).drop("terms").checkpoint(eager=True)
+    train = data.where(F.col("split") == "train").select(label_col, "tf")
+    by_label = train.groupBy(label_col).count()
+    known = by_label.agg(F.count(F.lit(1)).alias("labels"), F.sum("count").alias("rows"), F.min(label_col).alias("first")).first()
+    if known.labels < 2:
         return data.select(
-            *keep, only.alias("predicted"), F.lit(None).cast("double").alias("confidence"), "split"
+            *keep, F.lit(known["first"]).cast("string").alias("predicted"), F.lit(None).cast("double").alias("confidence"), "split"
         )
     indexer = StringIndexer(inputCol=label_col, outputCol="y", handleInvalid="skip")
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES)
-    idf = IDF(inputCol="tf", outputCol="x")
-    weights = Pipeline(stages=[tf, idf]).fit(train)
-    filled = [i for i, n in enumerate(weights.stages[1].docFreq) if n] or [0]
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    train = train.repartition(cores * math.ceil(known.rows / (cores * ROWS_PER_TASK))).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = IDF(inputCol="tf", outputCol="x").fit(train)
+    filled = [i for i, n in enumerate(weights.docFreq) if n] or [0]
     used = VectorSlicer(inputCol="x", outputCol="used", indices=filled)
     lr = LogisticRegression(featuresCol="used", labelCol="y", family="multinomial", maxIter=60, regParam=0.02)
     model = Pipeline(stages=[indexer, weights, used, lr]).fit(train)
+    train.unpersist()
     names = model.stages[0].labels
     # A fitted model of two labels refers to the session, which tasks cannot receive once a job was observed; a stored one does not.
     stored = fresh_dir(data.sparkSession, "label-model")

@@ -61,6 +61,23 @@ def test_fit_leaves_out_buckets_without_words(spark, monkeypatch):
     assert sizes == [7]
 
 
+def test_fit_takes_one_task_per_core_however_many_parts_the_table_has(spark, monkeypatch):
+    parts, cores = [], spark.sparkContext.defaultParallelism
+
+    class Watched(M.LogisticRegression):
+        def _fit(self, dataset):
+            parts.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(M, "LogisticRegression", Watched)
+    sites = [(f"k{i}", "ab"[i % 2], [f"side{i % 2}"]) for i in range(60)]
+    df = spark.createDataFrame(sites, "key string, label string, terms array<string>")
+    labels = df.select("key", "label").repartition(2 * cores + 1)
+    found = M.fit_and_predict(df.select("key", "terms").hint("broadcast"), labels, "label")
+    assert all(r.predicted == r.label for r in found.collect())
+    assert parts == [cores]
+
+
 def test_two_labels_after_an_observed_job(spark):
     spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
     df = spark.createDataFrame([(f"k{i}", "ab"[i % 2], [f"side{i % 2}"]) for i in range(20)], "key string, label string, terms array<string>")
