@@ -17,8 +17,10 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 LINK_SCHEMA = StructType([StructField("link", StringType(), False)])
@@ -42,9 +44,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
-    return fs.getContentSummary(p).getLength()
+def _stored(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
+    """How many bytes and files lie in the folders."""
+    sums = [fs.getContentSummary(p) for fs, p in (_fs(spark, path) for path in paths)]
+    return sum(s.getLength() for s in sums), sum(s.getFileCount() for s in sums)
+
+
+#: Opening a smaller Parquet file with Spark's reader takes longer than reading it.
+SMALL_FILE_BYTES = 1 << 20
+SMALL_FILES_PER_TASK = 500
+
+
+def _parquet_rows(schema: pa.Schema):
+    """Turns whole Parquet files, given as ``content``, into their rows."""
+
+    def run(batches):
+        from pyarrow import parquet
+
+        for batch in batches:
+            for content in batch["content"]:
+                file = parquet.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
+                yield from file.read(schema.names, use_threads=False).cast(schema).to_batches()
+
+    return run
 
 
 COMMIT_SCHEMA = "batch string, at bigint, paths array<string>, notes array<string>"
@@ -119,13 +141,15 @@ class LinkTable:
         old = {b: r for b, r in self.committed().items() if r.paths}
         if not old:
             return self.scan()
-        rows, size = self.scan(), sum(_stored_bytes(self.spark, p) for r in old.values() for p in r.paths)
+        paths = [p for r in old.values() for p in r.paths]
+        size, n_files = _stored(self.spark, paths)
+        rows = self._read_many(paths, n_files)
         while True:  # many small files take more bytes than large ones, so the first size may be too high
             files = max(1, round(size / target_bytes))
             name = f"compacted-{uuid.uuid4().hex}"
             path = f"{self.root}/data/{name}"
             rows.repartition(files).write.parquet(path)
-            rows, size = self._read([path]), _stored_bytes(self.spark, path)
+            rows, (size, _) = self._read([path]), _stored(self.spark, [path])
             if files == 1 or size >= files * target_bytes / 2:
                 break
         self._commit([(name, [path], []), *((b, [], list(r.notes or [])) for b, r in old.items())])
@@ -139,12 +163,31 @@ class LinkTable:
         """The rows of one committed batch."""
         return self._read(self.committed()[batch_id].paths)
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, paths: list[str], files: Column | None = None) -> DataFrame:
+        """The rows in ``paths``, or only those in the ``files`` that meet a condition."""
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
+        rows = rows if files is None else rows.where(files)
         return rows.select(*self.schema.names).where(F.col("link").isNotNull())
 
+    def _read_many(self, paths: list[str], n_files: int) -> DataFrame:
+        """The rows in ``paths``, which may hold very many small files.
+
+        Spark's Parquet reader sets itself up anew for each file and takes few files to a task. Here tasks load many small
+        files as bytes and decode them with pyarrow. Larger files, and rows stored outside the table, are read as usual.
+        """
+        own = [p for p in paths if p.startswith(f"{self.root}/data/")]
+        rest = self._read([p for p in paths if p not in set(own)])
+        if not own:
+            return rest
+        small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        contents = self.spark.read.format("binaryFile").load(own).where(small).select("content")
+        schema = StructType([StructField(f.name, f.dataType) for f in self.schema])
+        dealt = contents.coalesce(max(1, n_files // SMALL_FILES_PER_TASK))
+        rows = dealt.mapInArrow(_parquet_rows(to_arrow_schema(schema)), schema)
+        return rows.where(F.col("link").isNotNull()).union(self._read(own, ~small)).union(rest)
+
 
 def link_table_scan(links: DataFrame) -> DataFrame:
     """The whole link table, one row per stored row, column ``link``."""

@@ -10,6 +10,7 @@ import pytest
 
 from linkstats.plans import jobs, upkeep
 from linkstats.plans.common import tables
+from linkstats.sources import link_table
 from linkstats.sources.link_table import LinkTable
 
 
@@ -81,3 +82,42 @@ def test_compaction_makes_files_of_about_the_target_size(spark, tmp_path):
     files = [Path(f.removeprefix("file:").replace("//", "")) for f in table.compact(target).inputFiles()]
     assert len(files) > 2
     assert sum(f.stat().st_size < target / 4 for f in files) <= 1
+
+
+def test_compaction_reads_many_small_files_in_one_task(spark, tmp_path):
+    table = LinkTable(spark, str(tmp_path / "links"))
+    table.append(spark.range(2_000).selectExpr("concat('http://', id, '.test/') as link").repartition(60))
+    part_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    spark.sparkContext.setJobGroup("compaction", "")
+    try:
+        after = table.compact()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("compaction")]
+    stages = [tracker.getStageInfo(s) for job in jobs for s in job.stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 30
+    assert after.distinct().count() == after.count() == 2_000
+
+
+def test_compaction_keeps_all_columns_of_small_and_large_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(link_table, "SMALL_FILE_BYTES", 10_000)
+    root = str(tmp_path / "links")
+    rows = spark.range(3_000).selectExpr(
+        "concat('http://', sha2(cast(id as string), 256), '.test/') as link",
+        "if(id % 3 = 0, null, timestamp_micros(id * 1000003)) as at",
+        "cast(id as int) as pos",
+    )
+    table = LinkTable(spark, root, rows.schema)
+    rows.where("pos < 100").repartition(5).write.parquet(f"{root}/data/small")
+    rows.where("pos >= 100").coalesce(1).write.parquet(f"{root}/data/large")
+    rows.limit(7).write.parquet(str(tmp_path / "elsewhere"))
+    table.commit("a", [f"{root}/data/small", f"{root}/data/large"])
+    table.commit("b", [str(tmp_path / "elsewhere")])
+    want = Counter(map(tuple, table.scan().collect()))
+    assert want.total() == 3_007
+    assert Counter(map(tuple, table.compact().collect())) == want
+    monkeypatch.setattr(link_table, "SMALL_FILE_BYTES", 1 << 30)
+    assert Counter(map(tuple, table.compact().collect())) == want
